@@ -40,6 +40,26 @@ SPLIT_CONTRACTIONS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
 TERM = r"[\p{L}\p{N}_]{2,}"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and use it any number of times in ``body``.
+
+    The optimizer inlines a column wherever it is referenced, so a helper
+    that mentions its input twice would run the whole cleaning chain twice
+    (and once per element when the mention sits inside an array lambda).
+    Binding the value as a lambda argument keeps it a single evaluation.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def keep_rows(value: Column, predicate: Callable[[Column], Column]) -> Column:
+    """A generator column: the value where ``predicate`` holds, no row otherwise.
+
+    Use with ``select``; unlike ``where`` on a derived column, the test is not
+    pushed below the projection, so the value is computed once per row.
+    """
+    return F.explode(F.filter(F.array(value), predicate))
+
+
 def strip_html(text: Column) -> Column:
     """Replace every tag-like span with one space (pattern, not a parser)."""
     return F.regexp_replace(text, TAG, " ")
@@ -104,7 +124,7 @@ def join_tokens(tokens: Column) -> Column:
 
 def split_cleaned(text: Column) -> Column:
     """Tokens of a cleaned text (single-space separated); '' gives []."""
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, " "))
+    return F.filter(F.split(text, " "), lambda t: t != "")
 
 
 # ---------------------------------------------------------------- presets
@@ -155,11 +175,15 @@ def terms(text: Column, extra_stop: Iterable[str] = ()) -> Column:
 
 def with_bigrams(term_array: Column) -> Column:
     """Unigrams in order, then adjacent bigrams joined by one space."""
-    bigrams = F.transform(
-        F.slice(term_array, 2, F.greatest(F.size(term_array) - 1, F.lit(0))),
-        lambda t, i: F.concat(F.element_at(term_array, i + 1), F.lit(" "), t),
-    )
-    return F.concat(term_array, bigrams)
+
+    def body(ts: Column) -> Column:
+        bigrams = F.transform(
+            F.slice(ts, 2, F.greatest(F.size(ts) - 1, F.lit(0))),
+            lambda t, i: F.concat(F.element_at(ts, i + 1), F.lit(" "), t),
+        )
+        return F.concat(ts, bigrams)
+
+    return let(term_array, body)
 
 
 # ---------------------------------------------------------------- lengths

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.functions import text as tx
 from reelsift.operators import labels
 
 
@@ -61,8 +62,7 @@ def duplicates_after_cleaning(df: DataFrame, cleaned: Column, text_col: str = "r
     return (
         distinct_by_id(df, id_col)
         .where(F.col(text_col).isNotNull())
-        .select(id_col, text_col, cleaned.alias("cleaned"))
-        .where(F.col("cleaned") != "")
+        .select(id_col, text_col, tx.keep_rows(cleaned, lambda c: c != "").alias("cleaned"))
         .groupBy("cleaned")
         .agg(
             F.min(id_col).alias("first_review_id"),

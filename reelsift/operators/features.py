@@ -31,11 +31,11 @@ def by_document(docs: DataFrame, id_col: str) -> DataFrame:
 
 def document_terms(docs: DataFrame, text_col: str, id_col: str, extra_stop: Iterable[str] = (),
                    ngrams: bool = False) -> DataFrame:
-    """(id, terms): vectorizer terms of each non-null cleaned text."""
+    """(id, terms): vectorizer terms of each cleaned text (null text, null terms)."""
     terms = tx.terms(F.col(text_col), extra_stop)
     if ngrams:
         terms = tx.with_bigrams(terms)
-    return docs.where(F.col(text_col).isNotNull()).select(F.col(id_col), terms.alias("terms"))
+    return docs.select(F.col(id_col), terms.alias("terms"))
 
 
 def term_counts(doc_terms: DataFrame, id_col: str) -> DataFrame:

@@ -397,3 +397,34 @@ def sample_exact(spark: SparkSession, data_dir: str, n: int | None = 32000, seed
     """Seeded sample of exactly n distinct reviews, independent of partitioning."""
     inp = Inputs(spark, data_dir)
     return sampling.exact_sample(inp.distinct_reviews(), n, "review_id", seed)
+
+
+# ------------------------------------------------------------ vectorizer terms
+
+def analyze_terms(spark: SparkSession, data_dir: str, extra_stop=()) -> DataFrame:
+    """Vectorizer terms of each basic-cleaned review (runs of 2+ word characters)."""
+    inp = Inputs(spark, data_dir)
+    cleaned = tx.clean_basic(F.col("review"), inp.production_stop)
+    return inp.distinct_reviews().where(F.col("review").isNotNull()).select(
+        "review_id", tx.terms(cleaned, extra_stop).alias("terms"))
+
+
+SQL_TERMS = r"regexp_extract_all(lower(%s), '[\pL\pN_]{2,}')"
+ANALYZE_TERMS_SQL = (f"WITH {SQL_DISTINCT_REVIEWS}, {SQL_PRODUCTION_STOP} SELECT review_id, "
+                     f"{SQL_TERMS % ('array_to_string(' + SQL_BASIC_TOKENS + ', chr(32))')} AS terms "
+                     "FROM r, stop WHERE review IS NOT NULL")
+
+
+def ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unigrams then adjacent bigrams of the vectorizer terms of each review."""
+    inp = Inputs(spark, data_dir)
+    cleaned = tx.clean_basic(F.col("review"), inp.production_stop)
+    return inp.distinct_reviews().where(F.col("review").isNotNull()).select(
+        "review_id", tx.with_bigrams(tx.terms(cleaned)).alias("terms"))
+
+
+NGRAMS_SQL = (
+    f"WITH {SQL_DISTINCT_REVIEWS}, {SQL_PRODUCTION_STOP}, t AS (SELECT review_id, "
+    f"{SQL_TERMS % ('array_to_string(' + SQL_BASIC_TOKENS + ', chr(32))')} AS u FROM r, stop WHERE review IS NOT NULL) "
+    "SELECT review_id, list_concat(u, list_transform(range(1, len(u)), lambda i: u[i] || ' ' || u[i + 1])) AS terms FROM t"
+)

@@ -44,7 +44,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if configured:
-        return configured.rstrip("/")
+        configured = configured.rstrip("/")
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{configured}/rdd")
+        return configured
     folder = tempfile.mkdtemp(prefix="reelsift-")
     spark.conf.set(_CHECKPOINT_KEY, folder)
     spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
