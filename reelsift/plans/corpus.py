@@ -197,8 +197,8 @@ def dedup_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEDUP_TEXT_SQL = (
-    "SELECT min(review_id) AS review_id, arg_min(movie_id, review_id) AS movie_id, review, "
-    "arg_min(sentiment, review_id) AS sentiment, arg_min(posted_at, review_id) AS posted_at, "
+    "SELECT min(review_id) AS review_id, arg_min_null(movie_id, review_id) AS movie_id, review, "
+    "arg_min_null(sentiment, review_id) AS sentiment, arg_min_null(posted_at, review_id) AS posted_at, "
     "count(*) AS copies FROM reviews GROUP BY review"
 )
 
@@ -234,7 +234,7 @@ def training_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRAINING_REJECTS_SQL = (
-    f"WITH g AS (SELECT review, count(*) AS n, arg_min(sentiment, review_id) AS sentiment FROM reviews GROUP BY review) "
+    f"WITH g AS (SELECT review, count(*) AS n, arg_min_null(sentiment, review_id) AS sentiment FROM reviews GROUP BY review) "
     "SELECT 'repeated_text' AS reason, CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS rows FROM g "
     "UNION ALL SELECT 'null_text', count(*) FILTER (review IS NULL) FROM g "
     f"UNION ALL SELECT 'unknown_label', count(*) FILTER (review IS NOT NULL AND ({SQL_LABEL}) IS NULL) FROM g"
@@ -362,7 +362,7 @@ def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SQL_WORD_FREQUENCIES = (
-    f"d AS (SELECT arg_min(sentiment, review_id) AS sentiment, review FROM reviews GROUP BY review), "
+    f"d AS (SELECT arg_min_null(sentiment, review_id) AS sentiment, review FROM reviews GROUP BY review), "
     f"{SQL_NOTEBOOK_STOP}, w AS (SELECT CAST({SQL_LABEL} AS INTEGER) AS label, "
     f"unnest({SQL_REMOVE_STOP % (SQL_WS_TOKENS % (SQL_NORMALIZE % 'review'))}) AS word FROM d, stop "
     f"WHERE review IS NOT NULL AND ({SQL_LABEL}) IS NOT NULL), "

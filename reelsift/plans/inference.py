@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelsift.operators import features as fx
 from reelsift.operators import labels, metrics, models, presets
+from reelsift.plans import corpus as _c
 from reelsift.plans.common import Inputs, current_rows
 from reelsift.plans.training import score_documents, store_for, write_table
 from reelsift.session import new_run_dir
@@ -272,3 +273,118 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     # Ranking runs over one row per version.
     rank = F.row_number().over(Window.orderBy(F.desc("accuracy"), F.asc("model_name")))
     return rates.select(rank.cast("int").alias("rank"), "model_name", "n", "accuracy", "precision", "recall", "f1")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of the scoring jobs for the latest version, written for
+# versions cleaned with the basic preset (the expression presets).
+
+SQL_LATEST = (
+    "lm AS (SELECT * FROM model_catalog WHERE regexp_full_match(model_name, "
+    r"'[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}_[0-9]{1,2}\.[0-9]{1,2}') "
+    "AND try_strptime(model_name, '%d.%m.%Y_%H.%M') IS NOT NULL "
+    "ORDER BY try_strptime(model_name, '%d.%m.%Y_%H.%M') DESC, model_name DESC LIMIT 1)"
+)
+SQL_CURRENT = (
+    "cur AS (SELECT review_id, arg_max_null(movie_id, received_at) AS movie_id, "
+    "arg_max_null(review, received_at) AS review, arg_max_null(sentiment, received_at) AS sentiment, "
+    "max(received_at) AS received_at FROM incoming_reviews GROUP BY review_id)"
+)
+SQL_CURRENT_TERMS = (
+    "ct AS (SELECT review_id, unnest(regexp_extract_all(lower(array_to_string("
+    + (_c.SQL_BASIC_TOKENS) + r", ' ')), '[\pL\pN_]{2,}')) AS term FROM cur, stop WHERE review IS NOT NULL), "
+    "ctf AS (SELECT review_id, term, count(*) AS tf FROM ct GROUP BY review_id, term)"
+)
+SQL_SCORED = (
+    f"{_c.SQL_PRODUCTION_STOP}, {SQL_LATEST}, {SQL_CURRENT}, {SQL_CURRENT_TERMS}, "
+    "mt AS (SELECT DISTINCT term, idf, coef FROM model_terms WHERE model_name = (SELECT model_name FROM lm)), "
+    "wt AS (SELECT review_id, term, CASE WHEN lm.vectorizer = 'CountVectorizer' THEN tf "
+    "ELSE (CASE WHEN lm.sublinear_tf THEN 1 + ln(tf) ELSE tf END) * idf END AS w, coef FROM ctf JOIN mt USING (term), lm), "
+    "mg AS (SELECT review_id, sum(w * coef) AS dot, sqrt(sum(w * w)) AS nrm FROM wt GROUP BY review_id), "
+    "sc AS (SELECT cur.*, CASE WHEN cur.review IS NULL THEN NULL ELSE lm.intercept + coalesce(CASE WHEN "
+    "lm.vectorizer = 'CountVectorizer' THEN dot ELSE dot / nrm END, 0) END AS margin, lm.classifier, "
+    "lm.model_name FROM cur LEFT JOIN mg USING (review_id), lm), "
+    "scored AS (SELECT *, CASE WHEN classifier IN ('Logistic Regression', 'Multinomial Naive Bayes') "
+    "THEN 1 / (1 + exp(-margin)) ELSE margin END AS score, "
+    "CAST(CASE WHEN margin IS NULL THEN NULL WHEN margin > 0 THEN 1 ELSE 0 END AS INTEGER) AS prediction FROM sc)"
+)
+SQL_LABELLED = (
+    f"{SQL_SCORED}, lab AS (SELECT *, CAST({_c.SQL_LABEL} AS INTEGER) AS actual, prediction AS predicted "
+    f"FROM scored WHERE ({_c.SQL_LABEL}) IS NOT NULL AND prediction IS NOT NULL), "
+    "cnt AS (SELECT count(*) AS n, count(*) FILTER (actual = 1 AND predicted = 1) AS tp, "
+    "count(*) FILTER (actual = 0 AND predicted = 1) AS fp, count(*) FILTER (actual = 1 AND predicted = 0) AS fn, "
+    "count(*) FILTER (actual = 0 AND predicted = 0) AS tn FROM lab), "
+    "rates AS (SELECT *, coalesce((tp + tn) / nullif(n, 0), 0) AS accuracy, coalesce(tp / nullif(tp + fp, 0), 0) AS precision, "
+    "coalesce(tp / nullif(tp + fn, 0), 0) AS recall, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1 FROM cnt)"
+)
+SQL_ROC = (
+    f"{SQL_LABELLED}, rs AS (SELECT round(score, 9) AS s, count(*) FILTER (actual = 1) AS pos, "
+    "count(*) FILTER (actual = 0) AS neg FROM lab GROUP BY 1), "
+    "tot AS (SELECT sum(pos) AS p, sum(neg) AS q FROM rs), "
+    "cum AS (SELECT s, pos, neg, sum(pos) OVER (ORDER BY s DESC) AS tp, sum(neg) OVER (ORDER BY s DESC) AS fp, "
+    "row_number() OVER (ORDER BY s DESC) AS point FROM rs)"
+)
+
+DECISION_SCORES_SQL = f"WITH {SQL_SCORED} SELECT review_id, margin, score, prediction FROM scored"
+BATCH_PREDICT_SQL = (f"WITH {SQL_SCORED} SELECT review_id, review, CASE prediction WHEN 1 THEN 'positive' "
+                     "WHEN 0 THEN 'negative' END AS predictions, score, model_name FROM scored")
+BINARY_METRICS_SQL = f"WITH {SQL_LABELLED} SELECT n, accuracy, precision, recall, f1 FROM rates"
+CONFUSION_MATRIX_SQL = (
+    f"WITH {SQL_LABELLED} SELECT 0 AS actual, 0 AS predicted, tn AS rows FROM cnt UNION ALL SELECT 0, 1, fp FROM cnt "
+    "UNION ALL SELECT 1, 0, fn FROM cnt UNION ALL SELECT 1, 1, tp FROM cnt"
+)
+CLASSIFICATION_REPORT_SQL = (
+    f"WITH {SQL_LABELLED}, c AS (SELECT *, coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0) AS r0, "
+    "coalesce(2 * tn / nullif(2 * tn + fn + fp, 0), 0) AS f0, tn + fp AS s0, tp + fn AS s1 FROM rates) "
+    "SELECT '0' AS class_name, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM c "
+    "UNION ALL SELECT '1', precision, recall, f1, s1 FROM c "
+    "UNION ALL SELECT 'accuracy', NULL, NULL, accuracy, n FROM c "
+    "UNION ALL SELECT 'macro avg', (p0 + precision) / 2, (r0 + recall) / 2, (f0 + f1) / 2, n FROM c "
+    "UNION ALL SELECT 'weighted avg', coalesce((p0 * s0 + precision * s1) / nullif(n, 0), 0), "
+    "coalesce((r0 * s0 + recall * s1) / nullif(n, 0), 0), coalesce((f0 * s0 + f1 * s1) / nullif(n, 0), 0), n FROM c"
+)
+ROC_CURVE_SQL = (
+    f"WITH {SQL_ROC} SELECT 0 AS point, CAST('inf' AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr "
+    "UNION ALL SELECT CAST(point AS INTEGER), s, CASE WHEN q > 0 THEN fp / q ELSE 0 END, "
+    "CASE WHEN p > 0 THEN tp / p ELSE 0 END FROM cum, tot"
+)
+ROC_AUC_SQL = (f"WITH {SQL_ROC} SELECT CASE WHEN any_value(p) > 0 AND any_value(q) > 0 THEN "
+               "sum(neg * (2 * tp - pos)) / (2.0 * any_value(p) * any_value(q)) END AS auc FROM cum, tot")
+METRICS_REPORT_SQL = (
+    f"WITH {SQL_LABELLED} SELECT 1 AS line_no, 'Test Accuracy: ' || printf('%.2f', 100 * accuracy) || '%' AS line "
+    "FROM rates UNION ALL SELECT 2, 'Precision: ' || printf('%.2f', 100 * precision) || '%' FROM rates "
+    "UNION ALL SELECT 3, 'Recall: ' || printf('%.2f', 100 * recall) || '%' FROM rates "
+    "UNION ALL SELECT 4, 'F1 Score: ' || printf('%.2f', 100 * f1) || '%' FROM rates"
+)
+MISCLASSIFIED_REVIEWS_SQL = (f"WITH {SQL_LABELLED} SELECT review_id, actual, predicted, margin, score, review "
+                             "FROM lab WHERE actual <> predicted")
+SENTIMENT_BY_MOVIE_SQL = (
+    f"WITH {SQL_SCORED} SELECT movie_id, count(*) AS reviews, count(*) FILTER (prediction = 1) AS predicted_positive, "
+    "count(*) FILTER (prediction = 1) / count(*) AS positive_share FROM scored WHERE prediction IS NOT NULL GROUP BY movie_id"
+)
+DAILY_POSITIVE_SHARE_SQL = (
+    f"WITH {SQL_SCORED} SELECT CAST(received_at AS DATE) AS day, count(*) AS reviews, "
+    "count(*) FILTER (prediction = 1) AS predicted_positive, count(*) FILTER (prediction = 1) / count(*) AS positive_share "
+    "FROM scored WHERE prediction IS NOT NULL GROUP BY 1"
+)
+TRANSFORM_UNSEEN_SQL = (
+    f"WITH {SQL_SCORED} SELECT review_id, term, CASE WHEN lm.vectorizer = 'CountVectorizer' THEN w "
+    "ELSE w / sqrt(sum(w * w) OVER (PARTITION BY review_id)) END AS weight FROM wt, lm"
+)
+UNSEEN_TERM_RATE_SQL = (
+    f"WITH {SQL_SCORED}, pr AS (SELECT review_id, sum(tf) AS occ, sum(tf) FILTER (term NOT IN (SELECT term FROM mt)) AS unseen "
+    "FROM ctf GROUP BY review_id) "
+    "SELECT CAST(cur.received_at AS DATE) AS day, count(*) AS reviews, CAST(coalesce(sum(occ), 0) AS BIGINT) AS occurrences, "
+    "CAST(coalesce(sum(unseen), 0) AS BIGINT) AS unseen, coalesce(sum(unseen) / nullif(sum(occ), 0), 0) AS unseen_share "
+    "FROM cur LEFT JOIN pr USING (review_id) WHERE cur.review IS NOT NULL GROUP BY 1"
+)
+TOP_MODEL_TERMS_SQL = (
+    "WITH t AS (SELECT DISTINCT model_name, term, coef FROM model_terms), "
+    "p AS (SELECT model_name, 'positive' AS direction, row_number() OVER (PARTITION BY model_name ORDER BY coef DESC, term) AS rank, "
+    "term, coef FROM t), n AS (SELECT model_name, 'negative' AS direction, row_number() OVER (PARTITION BY model_name "
+    "ORDER BY coef ASC, term) AS rank, term, coef FROM t) "
+    "SELECT model_name, direction, CAST(rank AS INTEGER) AS rank, term, coef FROM p WHERE rank <= 10 "
+    "UNION ALL SELECT model_name, direction, CAST(rank AS INTEGER), term, coef FROM n WHERE rank <= 10"
+)
+LATEST_MODEL_SQL = (f"WITH {SQL_LATEST} SELECT model_name, CAST(try_strptime(model_name, '%d.%m.%Y_%H.%M') AS TIMESTAMP) "
+                    "AS version_at FROM lm")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.operators import dedup, features as fx, labels, models, presets, sampling
+from reelsift.plans import corpus as corpus_sql
 from reelsift.plans.common import Inputs, current_rows
 from reelsift.session import new_run_dir
 from reelsift.sources import model_store
@@ -385,3 +386,92 @@ def model_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = N
     a = score_documents(cur, fitted.named(name), inp.production_stop).select("review_id", F.col("margin").alias("margin_fitted"))
     b = score_documents(cur, loaded, inp.production_stop).select("review_id", F.col("margin").alias("margin_loaded"))
     return a.join(b, "review_id")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of the vectorizer and naive Bayes jobs over the same
+# tables: prepared rows (no sampling), basic cleaning, terms, vocabulary.
+
+_C = corpus_sql
+SQL_PREPARED = (
+    f"{_C.SQL_PRODUCTION_STOP}, "
+    "g AS (SELECT min(review_id) AS review_id, review, arg_min_null(sentiment, review_id) AS sentiment "
+    "FROM reviews GROUP BY review), "
+    f"d AS (SELECT review_id, array_to_string({_C.SQL_BASIC_TOKENS}, ' ') AS review, "
+    f"CAST({_C.SQL_LABEL} AS INTEGER) AS sentiment FROM g, stop "
+    f"WHERE review IS NOT NULL AND ({_C.SQL_LABEL}) IS NOT NULL), "
+    "n AS (SELECT count(*) AS n FROM d)"
+)
+SQL_TERM_PATTERN = r"'[\pL\pN_]{2,}'"
+SQL_UNIGRAM_TF = (
+    f"t AS (SELECT review_id, unnest(regexp_extract_all(lower(review), {SQL_TERM_PATTERN})) AS term FROM d), "
+    "tf AS (SELECT review_id, term, count(*) AS tf FROM t GROUP BY review_id, term)"
+)
+SQL_NGRAM_TF = (
+    f"u AS (SELECT review_id, regexp_extract_all(lower(review), {SQL_TERM_PATTERN}) AS u FROM d), "
+    "t AS (SELECT review_id, unnest(list_concat(u, list_transform(range(1, len(u)), "
+    "lambda i: u[i] || ' ' || u[i + 1]))) AS term FROM u), "
+    "tf AS (SELECT review_id, term, count(*) AS tf FROM t GROUP BY review_id, term)"
+)
+
+
+def _sql_vocab(k: int) -> str:
+    return (
+        "st AS (SELECT term, sum(tf) AS total_count, count(*) AS df FROM tf GROUP BY term), "
+        "v AS (SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS idx, total_count, df, "
+        f"ln((1 + n) / (1 + df)) + 1 AS idf FROM (SELECT * FROM st ORDER BY total_count DESC, term LIMIT {k}), n)"
+    )
+
+
+def _sql_tfidf(tf_cte: str, k: int, sublinear: bool) -> str:
+    tf_expr = "(1 + ln(tf))" if sublinear else "tf"
+    return (
+        f"WITH {SQL_PREPARED}, {tf_cte}, {_sql_vocab(k)}, "
+        f"w AS (SELECT review_id, term, {tf_expr} * idf AS w FROM tf JOIN v USING (term)) "
+        "SELECT review_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY review_id)) AS weight FROM w"
+    )
+
+
+def _sql_counts(tf_cte: str, k: int) -> str:
+    return (f"WITH {SQL_PREPARED}, {tf_cte}, {_sql_vocab(k)} "
+            "SELECT review_id, term, idx, CAST(tf AS BIGINT) AS count FROM tf JOIN v USING (term)")
+
+
+VOCABULARY_SQL = (f"WITH {SQL_PREPARED}, {SQL_UNIGRAM_TF}, {_sql_vocab(PRODUCTION_FEATURES)} "
+                  "SELECT term, idx, total_count, df, idf FROM v")
+IDF_WEIGHTS_SQL = (f"WITH {SQL_PREPARED}, {SQL_UNIGRAM_TF} SELECT term, count(*) AS df, "
+                   "ln((1 + any_value(n)) / (1 + count(*))) + 1 AS idf FROM tf, n GROUP BY term")
+COUNT_VECTORS_SQL = _sql_counts(SQL_UNIGRAM_TF, NOTEBOOK_FEATURES)
+TFIDF_VECTORS_SQL = _sql_tfidf(SQL_UNIGRAM_TF, NOTEBOOK_FEATURES, False)
+TFIDF_SUBLINEAR_SQL = _sql_tfidf(SQL_UNIGRAM_TF, PRODUCTION_FEATURES, True)
+COUNT_NGRAM_VECTORS_SQL = _sql_counts(SQL_NGRAM_TF, NOTEBOOK_FEATURES)
+TFIDF_NGRAM_VECTORS_SQL = _sql_tfidf(SQL_NGRAM_TF, NOTEBOOK_FEATURES, False)
+TRAINING_SUMMARY_SQL = (
+    f"WITH {SQL_PREPARED}, {SQL_UNIGRAM_TF} SELECT (SELECT n FROM n) AS dataset_size, "
+    f"least((SELECT count(DISTINCT term) FROM tf), {PRODUCTION_FEATURES}) AS feature_count, "
+    "(SELECT count(*) FROM d WHERE sentiment = 1) AS positives, (SELECT count(*) FROM d WHERE sentiment = 0) AS negatives, "
+    f"CAST(ceil({DEFAULT_TEST_SIZE} * (SELECT n FROM n)) AS BIGINT) AS test_rows"
+)
+VECTORIZER_SHAPES_SQL = (
+    f"WITH {SQL_PREPARED}, {SQL_UNIGRAM_TF}, "
+    f"u2 AS (SELECT regexp_extract_all(lower(review), {SQL_TERM_PATTERN}) AS u FROM d), "
+    "t2 AS (SELECT DISTINCT unnest(list_concat(u, list_transform(range(1, len(u)), "
+    "lambda i: u[i] || ' ' || u[i + 1]))) AS term FROM u2), "
+    "c AS (SELECT (SELECT n FROM n) AS n, (SELECT count(DISTINCT term) FROM tf) AS uni, (SELECT count(*) FROM t2) AS bi) "
+    f"SELECT 'count_vectors' AS vectorizer, n AS documents, least(uni, {NOTEBOOK_FEATURES}) AS features FROM c "
+    f"UNION ALL SELECT 'tfidf_vectors', n, least(uni, {NOTEBOOK_FEATURES}) FROM c "
+    f"UNION ALL SELECT 'tfidf_sublinear', n, least(uni, {PRODUCTION_FEATURES}) FROM c "
+    f"UNION ALL SELECT 'count_ngram_vectors', n, least(bi, {NOTEBOOK_FEATURES}) FROM c "
+    f"UNION ALL SELECT 'tfidf_ngram_vectors', n, least(bi, {NOTEBOOK_FEATURES}) FROM c "
+    "UNION ALL SELECT 'hashed_vectors', n, 5000 FROM c"
+)
+TRAIN_NAIVE_BAYES_SQL = (
+    f"WITH {SQL_PREPARED}, {SQL_UNIGRAM_TF}, {_sql_vocab(NOTEBOOK_FEATURES)}, "
+    "s AS (SELECT term, sum(tf) FILTER (WHERE d.sentiment = 1) AS s1, sum(tf) FILTER (WHERE d.sentiment = 0) AS s0 "
+    "FROM tf JOIN d USING (review_id) JOIN v USING (term) GROUP BY term), "
+    "a AS (SELECT v.term, coalesce(s.s1, 0) AS s1, coalesce(s.s0, 0) AS s0 FROM v LEFT JOIN s USING (term)), "
+    "tot AS (SELECT sum(s1) AS s1, sum(s0) AS s0, count(*) AS vv FROM a), "
+    "cls AS (SELECT count(*) FILTER (WHERE sentiment = 1) AS n1, count(*) FILTER (WHERE sentiment = 0) AS n0 FROM d) "
+    "SELECT term, ln((a.s1 + 1) / (tot.s1 + tot.vv)) - ln((a.s0 + 1) / (tot.s0 + tot.vv)) AS coef, "
+    "ln(cls.n1 / cls.n0) AS intercept FROM a, tot, cls"
+)
