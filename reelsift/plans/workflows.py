@@ -60,6 +60,28 @@ def csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None
 CSV_ROUNDTRIP_SQL = "SELECT review_id, movie_id, review, sentiment, posted_at FROM reviews"
 
 
+def processed_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the prepared training rows (cleaned text, numeric label) as a
+    headered CSV folder and read them back with the same schema."""
+    work = out_dir or new_run_dir(spark, "processed_sink")
+    docs = training.prepare_training(spark, data_dir, out_dir=f"{work}/prepared")
+    path = f"{work}/processed_csv"
+    csv.write_csv(docs, path)
+    return csv.read_csv(spark, path, docs.schema)
+
+
+def predictions_sink(spark: SparkSession, data_dir: str, model_name: str | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Write predictions_<version> of the current incoming reviews as a
+    headered CSV folder as well, and read it back with the same schema."""
+    work = out_dir or new_run_dir(spark, "predictions_sink")
+    table = inference.batch_predict(spark, data_dir, model_name, out_dir=f"{work}/parquet")
+    name = table.select("model_name").first()
+    path = f"{work}/csv/predictions_{name[0] if name else 'none'}"
+    csv.write_csv(table, path)
+    return csv.read_csv(spark, path, table.schema)
+
+
 def train_and_infer(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Prepare, train and save a version, pick the latest version, score the
     incoming reviews with it and evaluate; returns the evaluation row."""
