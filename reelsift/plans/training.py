@@ -200,12 +200,15 @@ def train_linear_svc(spark: SparkSession, data_dir: str, k: int = PRODUCTION_FEA
 
 def score_documents(docs: DataFrame, model: models.LinearModel, stop, lexicon=None, id_col: str = "review_id",
                     text_col: str = "review") -> DataFrame:
-    """docs plus margin, score and prediction under a model (its own preset)."""
+    """docs plus margin, score and prediction under a model (its own preset).
+
+    docs is read twice, for its terms and for the join of the margins, with
+    the same plan below both, so Spark reuses one scan and shuffle for both.
+    """
     cleaned = presets.apply(docs.select(id_col, text_col), model.spec.preprocessing, stop, id_col, text_col,
                             "_clean", lexicon)
     doc_terms = fx.document_terms(cleaned, "_clean", id_col)
-    scored = models.score(cleaned.select(id_col, text_col), doc_terms, model, id_col, text_col)
-    return docs.join(scored.select(id_col, "margin", "score", "prediction"), id_col, "left")
+    return models.score(docs, doc_terms, model, id_col, text_col)
 
 
 def _accuracy(scored: DataFrame, label_col: str) -> float:
