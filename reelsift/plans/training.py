@@ -45,7 +45,9 @@ def prepare(reviews: DataFrame, stop, sample_size: int | None = DEFAULT_SAMPLE_S
     if missing:
         raise ValueError(f"training input lacks column(s) {missing}")
     presets.check(preset)
-    kept = dedup.dedup_text(reviews, text_col, id_col).withColumn("_label", labels.encode(F.col(label_col)))
+    # Only id, text and label reach the dedup shuffle.
+    needed = reviews.select(id_col, text_col, label_col)
+    kept = dedup.dedup_text(needed, text_col, id_col).withColumn("_label", labels.encode(F.col(label_col)))
     usable = kept.where(F.col(text_col).isNotNull() & F.col("_label").isNotNull()).select(id_col, text_col, "_label")
     sampled = sampling.exact_sample(usable, sample_size, id_col, seed)
     cleaned = presets.apply(sampled, preset, stop, id_col, text_col, "_clean", lexicon)
