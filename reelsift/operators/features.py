@@ -15,10 +15,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelsift.functions import hashing
 from reelsift.functions import text as tx
+from reelsift.session import shared_dir
 
 # A capped vocabulary up to this many terms is broadcast to the tasks.
 BROADCAST_VOCABULARY_TERMS = 1_000_000
@@ -63,7 +63,7 @@ def fit_vocabulary(tf: DataFrame, n_docs: int, k: int | None = None) -> DataFram
 
     With a cap k the top-k is taken map-side per task and merged (at most k
     rows per task move), and the index is assigned over those k rows. Without
-    a cap the index comes from a range-partitioned sort (``zipWithIndex``), so
+    a cap the index comes from a range-partitioned sort (``index_terms``), so
     no single task ever holds the whole vocabulary.
     """
     stats = term_statistics(tf, n_docs)
@@ -76,17 +76,37 @@ def fit_vocabulary(tf: DataFrame, n_docs: int, k: int | None = None) -> DataFram
     return index_terms(stats)
 
 
-def index_terms(stats: DataFrame) -> DataFrame:
-    """Adds idx, the 0-based rank of term in code-point order, distributed."""
+def index_terms(stats: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Adds idx, the 0-based rank of term in code-point order, distributed.
+
+    Terms are range-partitioned and sorted within each partition; a term's
+    rank is its position there plus the number of terms in all earlier
+    partitions. The range-partitioned table is checkpointed so positions stay
+    the same if a task is re-run, and the offsets (one row per partition)
+    are broadcast.
+    """
     spark = stats.sparkSession
-    ordered = stats.orderBy("term")
-    schema = T.StructType(
-        [T.StructField("term", T.StringType()), T.StructField("idx", T.IntegerType())]
-        + [f for f in ordered.schema.fields if f.name != "term"]
+    shared_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        stats.repartitionByRange(parts, "term").sortWithinPartitions("term")
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    pid = F.shiftright(F.col("_pos"), 33)
+    sizes = sorted((r["pid"], r["n"]) for r in ranged.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for p, n in sizes:
+        offsets.append((p, total))
+        total += n
+    offset_table = spark.createDataFrame(offsets, "pid long, offset long")
+    others = [c for c in stats.columns if c != "term"]
+    return (
+        ranged.withColumn("pid", pid)
+        .join(F.broadcast(offset_table), "pid")
+        .select("term", (F.col("offset") + F.col("_pos") - F.shiftleft(F.col("pid"), 33)).cast("int").alias("idx"),
+                *others)
     )
-    others = [f.name for f in ordered.schema.fields if f.name != "term"]
-    rdd = ordered.rdd.zipWithIndex().map(lambda p: (p[0]["term"], int(p[1]), *[p[0][c] for c in others]))
-    return spark.createDataFrame(rdd, schema)
 
 
 def _join_vocabulary(tf: DataFrame, vocab: DataFrame, k: int | None) -> DataFrame:
