@@ -54,11 +54,12 @@ class Inputs:
 def current_rows(incoming: DataFrame, id_col: str = "review_id", time_col: str = "received_at") -> DataFrame:
     """For each id the row with the greatest arrival time (edits win, replays collapse).
 
-    One aggregate keyed by id, combined map-side.
+    One aggregate keyed by id, combined map-side. Rows without an id are not
+    rows of any id and are left out.
     """
     others = [c for c in incoming.columns if c != id_col]
     latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(time_col)).alias("_r")
-    return incoming.groupBy(id_col).agg(latest).select(id_col, *[F.col(f"_r.{c}").alias(c) for c in others])
+    return incoming.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(latest).select(id_col, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
 def labelled(df: DataFrame, sentiment_col: str = "sentiment") -> DataFrame:
