@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm import exact_dedup, line_dedup, mixing
+from reelsift.llm import exact_dedup, language, line_dedup, mixing, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +34,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = mixing.mixed(_table(spark, data_dir, "documents"))
     return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, learned from two of three parts of the labelled documents."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = language.part_of(F.col("doc_id"), 3) == 1
+    network = language.fit(docs.where(~held_out))
+    return language.identify(docs, network).select(
+        F.col("id").alias("doc_id"), (language.part_of(F.col("id"), 3) == 1).alias("held_out"),
+        F.col("lang").alias("lang_pred"), "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from three of four parts of the labelled documents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(language.part_of(F.col("doc_id"), 4) != 2)
+    machine = toxicity.fit(docs.join(labels, "doc_id"))
+    return toxicity.score(docs, machine).select(
+        F.col("id").alias("doc_id"), (language.part_of(F.col("id"), 4) == 2).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Every document's number of tokens under a unigram vocabulary (by default the 32,000-piece one of TOKENIZER_DIR)."""
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counts = token_counts.count_tokens(_table(spark, data_dir, "documents"), token_counts.read_vocabulary(path))
+    return counts.withColumnRenamed("id", "doc_id")
