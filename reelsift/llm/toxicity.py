@@ -21,6 +21,8 @@ HASH_BITS = 20
 FACTORS = 4
 SAMPLE_ROWS = 20_000  # labelled texts to learn from, about, drawn from all of them
 MIN_TEXTS = 5         # terms in fewer texts of the sample have no weight
+COMMON_SHARE = 0.05   # terms in this share of the sample's texts may matter in pairs, whatever they say alone
+TELLING = 3.5         # rarer terms need a count of toxic texts this many standard deviations from chance
 
 
 def terms(texts: text_bytes.Texts, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -58,13 +60,16 @@ def _chance(margin: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * margin))
 
 
-def train(text: np.ndarray, term: np.ndarray, labels: np.ndarray, epochs: int = 12, batch: int = 256,
-          rate: float = 0.05, decay: float = 1e-4, seed: int = 1) -> Machine:
+def train(text: np.ndarray, term: np.ndarray, labels: np.ndarray, epochs: int = 40, batch: int = 256,
+          rate: float = 0.2, decay: float = 1e-4, seed: int = 1) -> Machine:
     """Fit by AdaGrad on the logistic loss; (text, term) are sorted by text."""
     rng = np.random.default_rng(seed)
     share = np.clip(labels.mean() if len(labels) else 0.5, 1e-6, 1 - 1e-6)
     size = 1 << HASH_BITS
-    known = np.bincount(term, minlength=size) >= MIN_TEXTS
+    texts = np.bincount(term, minlength=size)
+    toxic = np.bincount(term, labels[text], minlength=size)
+    far = np.abs(toxic - texts * share) >= TELLING * np.sqrt(texts * share * (1 - share))
+    known = (texts >= MIN_TEXTS) & (far | (texts >= COMMON_SHARE * len(labels)))
     weights = np.zeros((size, 1 + FACTORS), np.float32)
     weights[:, 1:] = rng.normal(0, 0.01, (size, FACTORS)) * known[:, None]
     squares = np.full((size, 1 + FACTORS), 1e-6, np.float32)
