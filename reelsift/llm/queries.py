@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm import exact_dedup, language, line_dedup, mixing, token_counts, toxicity
+from reelsift.llm import byte_bpe, exact_dedup, language, line_dedup, mixing, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,12 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, vocabulary_path: st
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     counts = token_counts.count_tokens(_table(spark, data_dir, "documents"), token_counts.read_vocabulary(path))
     return counts.withColumnRenamed("id", "doc_id")
+
+
+def byte_bpe_ids(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of what they decode to (by default with the multilingual ranks of TOKENIZER_DIR)."""
+    ranks = byte_bpe.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    decoded = byte_bpe.decode(byte_bpe.encode(_table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select(F.col("id").alias("doc_id"), F.size("tokens").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2("bytes", 256).alias("decoded_sha256"))

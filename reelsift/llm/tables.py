@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,3 +68,11 @@ def in_block_pairs(members: DataFrame, group: str, member: str, limit: int) -> D
         .withColumn("_lo", F.least("_own", "_other")).withColumn("_hi", F.greatest("_own", "_other"))
         .drop("_large", "_blocks", "_own", "_other")
     )
+
+
+def stored_by(df: DataFrame, key: str, label: str) -> DataFrame:
+    """Like ``stored``, but bucketed by a key, so that grouping by it later moves no row of this table."""
+    name = f"{label}_{uuid.uuid4().hex}"
+    (df.write.bucketBy(shuffle_partitions(df), key).format("parquet").option("compression", "zstd")
+     .option("path", new_run_dir(df.sparkSession, label)).saveAsTable(name))
+    return df.sparkSession.table(name)
