@@ -116,11 +116,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
         tokens = words["tokens"].combine_chunks().flatten().to_numpy()
         counts = block["counts"].combine_chunks().flatten().to_numpy()
         at = block["at"].combine_chunks().flatten().to_numpy()
-        ends = np.concatenate([[0], np.cumsum(sizes[at])])[np.concatenate([[0], np.cumsum(counts)])]
-        return pa.table({
-            "id": block["ids"].combine_chunks().flatten(),
-            "tokens": pa.LargeListArray.from_arrays(pa.array(ends), pa.array(_gather(tokens, np.cumsum(sizes) - sizes, sizes, at))).cast(pa.list_(pa.int32())),
-        })
+        starts = np.cumsum(sizes) - sizes
+        ids = block["ids"].combine_chunks().flatten()
+        bounds = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+        done, out = 0, []
+        while done < len(counts):  # a batch for about a million words, so that none is large
+            last = max(done + 1, int(np.searchsorted(bounds, bounds[done] + (1 << 20), side="right")) - 1)
+            which = at[bounds[done]:bounds[last]]
+            ends = np.concatenate([[0], np.cumsum(sizes[which])])[bounds[done:last + 1] - bounds[done]]
+            out.append(pa.record_batch({
+                "id": ids.slice(done, last - done),
+                "tokens": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(_gather(tokens, starts, sizes, which))),
+            }))
+            done = last
+        return pa.Table.from_batches(out)
 
     return (
         blocks.select("block", "ids", "counts", "at").groupBy("block").cogroup(encoded.groupBy("block"))

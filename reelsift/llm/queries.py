@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm import byte_bpe, exact_dedup, language, line_dedup, mixing, token_counts, toxicity
+from reelsift.llm import byte_bpe, context_tree, exact_dedup, language, line_dedup, mixing, near_dedup, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,19 @@ def byte_bpe_ids(spark: SparkSession, data_dir: str, ranks_path: str | None = No
     return decoded.select(F.col("id").alias("doc_id"), F.size("tokens").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a byte model and a unigram base, learned from nine of ten parts."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = language.part_of(F.col("doc_id"), 10) == 0
+    found = context_tree.scored(docs, ~held_out)
+    return found.select(F.col("id").alias("doc_id"), (language.part_of(F.col("id"), 10) == 0).alias("held_out"),
+                        "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates by sets of four-word shingles."""
+    found = near_dedup.near_duplicates(_table(spark, data_dir, "documents"), shingle=4)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
