@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm import byte_bpe, context_tree, exact_dedup, language, line_dedup, mixing, near_dedup, token_counts, toxicity
+from reelsift.llm import byte_bpe, context_tree, embedding_dedup, exact_dedup, language, line_dedup, mixing, near_dedup, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     found = near_dedup.near_duplicates(_table(spark, data_dir, "documents"), shingle=4)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near-duplicates at cosine 0.95, and its group."""
+    found = embedding_dedup.near_vectors(_table(spark, data_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))

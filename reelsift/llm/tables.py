@@ -53,7 +53,7 @@ def in_block_pairs(members: DataFrame, group: str, member: str, limit: int) -> D
 
     A large group is cut into blocks by a hash of the member, and there is one
     task group for every two blocks, so any two members meet in at least one.
-    Adds ``_lo`` and ``_hi``; the rows to compare together are those equal
+    Adds ``_own`` (a member's block), ``_lo`` and ``_hi``; the rows to compare are those equal
     in (group, _lo, _hi). Small groups have the one pair (0, 0).
     """
     large = (
@@ -66,7 +66,7 @@ def in_block_pairs(members: DataFrame, group: str, member: str, limit: int) -> D
         .withColumn("_own", F.coalesce(own, F.lit(0)))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_blocks"), F.lit(1)) - 1)))
         .withColumn("_lo", F.least("_own", "_other")).withColumn("_hi", F.greatest("_own", "_other"))
-        .drop("_large", "_blocks", "_own", "_other")
+        .drop("_large", "_blocks", "_other")
     )
 
 
