@@ -24,7 +24,8 @@ from reelsift.llm.tables import shuffle_partitions, stored_by
 
 # The split pattern that the rank files are made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
+BREAK = b"\xff"  # between words; no UTF-8 text has this byte
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -48,14 +49,14 @@ def _pack(docs: DataFrame, buckets: int) -> DataFrame:
             order = np.argsort(bucket, kind="stable")
             place = np.empty(len(words), np.int32)
             place[order] = np.arange(len(words), dtype=np.int32)
-            flat = pa.array(words, pa.string()).take(pa.array(order))
-            bounds = np.searchsorted(bucket[order], np.arange(buckets + 1)).astype(np.int32)
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
+            lists = [BREAK.join(words[i].encode() for i in order[a:b].tolist()) for a, b in zip(cuts, cuts[1:])]
             return pa.record_batch({
                 "block": pa.array([task + blocks]),
                 "ids": pa.array([pa.concat_arrays(ids)], pa.list_(pa.int64())),
                 "counts": pa.array([np.array(counts, np.int32)], pa.list_(pa.int32())),
                 "at": pa.array([place[np.concatenate(at)] if words else place], pa.list_(pa.int32())),
-                "words": pa.ListArray.from_arrays(pa.array([0, buckets], pa.int32()), pa.ListArray.from_arrays(pa.array(bounds), flat)),
+                "words": pa.array([lists], pa.list_(pa.binary())),
             })
 
         for batch in batches:
@@ -73,7 +74,7 @@ def _pack(docs: DataFrame, buckets: int) -> DataFrame:
         if ids:
             yield block()
 
-    return docs.mapInArrow(pack, "block long, ids array<long>, counts array<int>, at array<int>, words array<array<string>>")
+    return docs.mapInArrow(pack, "block long, ids array<long>, counts array<int>, at array<int>, words array<binary>")
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -92,13 +93,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
         import tiktoken
 
         whole = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=table.value, special_tokens={})
-        lists = group["words"].combine_chunks()
-        found = lists.flatten().dictionary_encode()
-        tokens = [whole.encode_ordinary(w) for w in found.dictionary.to_pylist()]
+        lists = [joined.split(BREAK) for joined in group["words"].to_pylist()]
+        found = pa.array([w for ws in lists for w in ws], pa.binary()).dictionary_encode()
+        tokens = [whole.encode_ordinary(w.decode()) for w in found.dictionary.to_pylist()]
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
         flat = np.fromiter((t for ts in tokens for t in ts), np.int32, int(sizes.sum()))
         which = found.indices.to_numpy()
-        words = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int32)
+        words = np.concatenate([[0], np.cumsum([len(ws) for ws in lists])]).astype(np.int32)
         ends = np.concatenate([[0], np.cumsum(sizes[which])])
         return pa.table({
             "block": group["block"], "bucket": group["bucket"],
@@ -106,7 +107,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
             "tokens": pa.ListArray.from_arrays(pa.array(ends[words].astype(np.int32)), pa.array(_gather(flat, np.cumsum(sizes) - sizes, sizes, which))),
         })
 
-    words = blocks.select("block", F.posexplode("words").alias("bucket", "words")).where(F.size("words") > 0)
+    words = blocks.select("block", F.posexplode("words").alias("bucket", "words")).where(F.length("words") > 0)
     encoded = words.groupBy("bucket").applyInArrow(
         encode_words, "block long, bucket int, sizes array<int>, tokens array<int>")
 
