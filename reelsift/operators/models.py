@@ -218,10 +218,10 @@ def solver_rows(features: Features, id_col: str) -> DataFrame:
 
 
 def _fit_iterative(features: Features, id_col: str, classifier: str, preprocessing: str,
-                   tol: float = 1e-7) -> tuple[LinearModel, solver.Fit]:
+                   **stop) -> tuple[LinearModel, solver.Fit]:
     loss = solver.LOGISTIC if classifier == LOGISTIC_REGRESSION else solver.SQUARED_HINGE
     fit = solver.minimize(solver_rows(features, id_col), features.n_features, loss,
-                          penalize_intercept=(classifier == LINEAR_SVC), tol=tol)
+                          penalize_intercept=(classifier == LINEAR_SVC), **stop)
     spark = features.vocab.sparkSession
     coef = spark.createDataFrame(pd.DataFrame({"idx": range(features.n_features), "coef": fit.coef}),
                                  "idx int, coef double")
@@ -245,5 +245,8 @@ TRAINERS: dict[str, Callable[[Features, str, str], LinearModel]] = {
 }
 
 
-def train(features: Features, id_col: str, classifier: str, preprocessing: str = "basic") -> LinearModel:
+def train(features: Features, id_col: str, classifier: str, preprocessing: str = "basic", **stop) -> LinearModel:
+    """Fit any classifier; ``stop`` has the solver's stop rules for the iterative ones."""
+    if stop and check_classifier(classifier) != NAIVE_BAYES:
+        return _fit_iterative(features, id_col, classifier, preprocessing, **stop)[0]
     return TRAINERS[check_classifier(classifier)](features, id_col, preprocessing)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ DEFAULT_SEED = 42
 DEFAULT_TEST_SIZE = 0.2
 PRODUCTION_FEATURES = 50000
 NOTEBOOK_FEATURES = 5000
+# Accuracies are compared, not weights: a gradient a thousandth of its start is past the last change of a label.
+GRID_TOLERANCE = 1e-3
 
 
 @dataclass
@@ -316,22 +319,27 @@ def model_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inp = Inputs(spark, data_dir)
     test_raw = labelled_current(inp).cache()
-    results = []
-    for preset in GRID_PRESETS:
+    stop, english, lexicon = inp.production_stop, inp.english_stop, inp.lexicon
+
+    def fitted(preset: str) -> list[tuple]:
+        rows = []
         docs = prepared_docs(inp, preset=preset).cache()
-        test = presets.apply(test_raw, preset, inp.production_stop, out_col="_clean", lexicon=inp.lexicon).cache()
-        test_terms = fx.document_terms(test, "_clean", "review_id", inp.english_stop).cache()
+        test = presets.apply(test_raw, preset, stop, out_col="_clean", lexicon=lexicon).cache()
+        test_terms = fx.document_terms(test, "_clean", "review_id", english).cache()
         for vectorizer in models.VECTORIZERS:
-            feats = models.build_features(docs, "review_id", "review", "sentiment", vectorizer,
-                                          extra_stop=inp.english_stop)
+            feats = models.build_features(docs, "review_id", "review", "sentiment", vectorizer, extra_stop=english)
             feats.values = feats.values.cache()
             for classifier in models.CLASSIFIERS:
-                model = models.train(feats, "review_id", classifier, preset)
-                results.append((preset, vectorizer, classifier, _evaluate_fit(feats, model, test_terms, test)))
+                model = models.train(feats, "review_id", classifier, preset, tol=GRID_TOLERANCE, max_cg=30)
+                rows.append((preset, vectorizer, classifier, _evaluate_fit(feats, model, test_terms, test)))
             feats.values.unpersist()
-        test_terms.unpersist()
-        test.unpersist()
-        docs.unpersist()
+        for cached in (test_terms, test, docs):
+            cached.unpersist()
+        return rows
+
+    # A fit is many short jobs in a row, so presets are fitted side by side to keep the cluster busy.
+    with ThreadPoolExecutor(len(GRID_PRESETS)) as pool:
+        results = [row for rows in pool.map(fitted, GRID_PRESETS) for row in rows]
     out = spark.createDataFrame(results, "processing string, vectorizer string, classifier string, accuracy double")
     return out.orderBy(F.desc("accuracy"), "processing", "vectorizer", "classifier")
 

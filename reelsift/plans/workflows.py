@@ -60,11 +60,13 @@ def csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None
 CSV_ROUNDTRIP_SQL = "SELECT review_id, movie_id, review, sentiment, posted_at FROM reviews"
 
 
-def processed_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def processed_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   sample_size: int | None = None) -> DataFrame:
     """Write the prepared training rows (cleaned text, numeric label) as a
-    headered CSV folder and read them back with the same schema."""
+    headered CSV folder and read them back with the same schema. Exports every
+    row unless a sample size is given."""
     work = out_dir or new_run_dir(spark, "processed_sink")
-    docs = training.prepare_training(spark, data_dir, out_dir=f"{work}/prepared")
+    docs = training.prepare_training(spark, data_dir, sample_size, out_dir=f"{work}/prepared")
     path = f"{work}/processed_csv"
     csv.write_csv(docs, path)
     return csv.read_csv(spark, path, docs.schema)

@@ -48,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(f"{configured}/rdd")
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="reelsift-")
     spark.conf.set(_CHECKPOINT_KEY, folder)
     spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))

@@ -21,9 +21,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the known tables with its declared schema."""
-    schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    """Read one of the known tables with its declared schema.
+
+    Raises when the files lack a declared column, which would otherwise read
+    as nulls.
+    """
+    schema, path = schemas.TABLES[name], table_path(data_dir, name)
+    present = spark.read.parquet(path).columns
+    missing = [c for c in spark.createDataFrame([], schema).columns if c not in present]
+    if missing:
+        raise ValueError(f"table {name} lacks column(s) {missing}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
