@@ -10,7 +10,7 @@ join of document terms to the term table and a per-document aggregate.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import pandas as pd
@@ -33,6 +33,9 @@ VECTORIZERS = (COUNT, TFIDF)
 # Classifiers whose score is a probability (sigmoid of the margin).
 PROBABILISTIC = (LOGISTIC_REGRESSION, NAIVE_BAYES)
 
+# Loss of the iteratively fitted classifiers, and whether their intercept is penalized.
+OBJECTIVES = {LOGISTIC_REGRESSION: (solver.LOGISTIC, False), LINEAR_SVC: (solver.SQUARED_HINGE, True)}
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -144,6 +147,11 @@ class Features:
     vectorizer: str
     sublinear_tf: bool
     max_features: int | None
+    cached: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        for table in self.cached:
+            table.unpersist()
 
 
 def build_features(docs: DataFrame, id_col: str, text_col: str, label_col: str, vectorizer: str,
@@ -164,7 +172,7 @@ def build_features(docs: DataFrame, id_col: str, text_col: str, label_col: str,
         values = fx.tfidf_vectors(tf, vocab, id_col, max_features, sublinear_tf, with_idx=True).select(
             id_col, "term", "idx", F.col("weight").alias("value"))
     labels = docs.select(id_col, F.col(label_col).cast("int").alias("label"))
-    return Features(labels, values, vocab, n_features, vectorizer, sublinear_tf, max_features)
+    return Features(labels, values, vocab, n_features, vectorizer, sublinear_tf, max_features, (docs, tf, vocab))
 
 
 def _spec(features: Features, classifier: str, intercept: float, preprocessing: str) -> ModelSpec:
@@ -217,25 +225,25 @@ def solver_rows(features: Features, id_col: str) -> DataFrame:
     )
 
 
-def _fit_iterative(features: Features, id_col: str, classifier: str, preprocessing: str,
-                   **stop) -> tuple[LinearModel, solver.Fit]:
-    loss = solver.LOGISTIC if classifier == LOGISTIC_REGRESSION else solver.SQUARED_HINGE
-    fit = solver.minimize(solver_rows(features, id_col), features.n_features, loss,
-                          penalize_intercept=(classifier == LINEAR_SVC), **stop)
-    spark = features.vocab.sparkSession
-    coef = spark.createDataFrame(pd.DataFrame({"idx": range(features.n_features), "coef": fit.coef}),
-                                 "idx int, coef double")
-    return LinearModel(_spec(features, classifier, fit.intercept, preprocessing), _terms_table(features, coef)), fit
+def _fitted(features: Features, classifier: str, preprocessing: str, fit: solver.Fit) -> LinearModel:
+    coef = features.vocab.sparkSession.createDataFrame(
+        pd.DataFrame({"idx": range(features.n_features), "coef": fit.coef}), "idx int, coef double")
+    return LinearModel(_spec(features, classifier, fit.intercept, preprocessing), _terms_table(features, coef))
+
+
+def _fit_iterative(features: Features, id_col: str, classifier: str, preprocessing: str) -> LinearModel:
+    fit = solver.minimize(solver_rows(features, id_col), features.n_features, *OBJECTIVES[classifier])
+    return _fitted(features, classifier, preprocessing, fit)
 
 
 def fit_logistic_regression(features: Features, id_col: str, preprocessing: str = "basic") -> LinearModel:
     """L2 logistic regression, C = 1, unpenalized intercept."""
-    return _fit_iterative(features, id_col, LOGISTIC_REGRESSION, preprocessing)[0]
+    return _fit_iterative(features, id_col, LOGISTIC_REGRESSION, preprocessing)
 
 
 def fit_linear_svc(features: Features, id_col: str, preprocessing: str = "basic") -> LinearModel:
     """Linear SVM, C = 1, squared hinge loss, intercept penalized like a weight."""
-    return _fit_iterative(features, id_col, LINEAR_SVC, preprocessing)[0]
+    return _fit_iterative(features, id_col, LINEAR_SVC, preprocessing)
 
 
 TRAINERS: dict[str, Callable[[Features, str, str], LinearModel]] = {
@@ -245,8 +253,17 @@ TRAINERS: dict[str, Callable[[Features, str, str], LinearModel]] = {
 }
 
 
-def train(features: Features, id_col: str, classifier: str, preprocessing: str = "basic", **stop) -> LinearModel:
-    """Fit any classifier; ``stop`` has the solver's stop rules for the iterative ones."""
-    if stop and check_classifier(classifier) != NAIVE_BAYES:
-        return _fit_iterative(features, id_col, classifier, preprocessing, **stop)[0]
+def train(features: Features, id_col: str, classifier: str, preprocessing: str = "basic") -> LinearModel:
     return TRAINERS[check_classifier(classifier)](features, id_col, preprocessing)
+
+
+def train_all(features: Sequence[Features], id_col: str, preprocessing: Sequence[str], **stop) -> list[list[LinearModel]]:
+    """Every classifier on every feature set, each with the preset that cleaned it.
+
+    The iterative fits share their passes; ``stop`` has the solver's stop rules.
+    """
+    fits = solver.minimize_all([(solver_rows(f, id_col), f.n_features) for f in features], list(OBJECTIVES.values()), **stop)
+    return [
+        [fit_naive_bayes(f, id_col, preset)] + [_fitted(f, c, preset, fit) for c, fit in zip(OBJECTIVES, own)]
+        for f, preset, own in zip(features, preprocessing, fits)
+    ]

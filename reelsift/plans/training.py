@@ -26,8 +26,8 @@ DEFAULT_SEED = 42
 DEFAULT_TEST_SIZE = 0.2
 PRODUCTION_FEATURES = 50000
 NOTEBOOK_FEATURES = 5000
-# Accuracies are compared, not weights: a gradient a thousandth of its start is past the last change of a label.
-GRID_TOLERANCE = 1e-3
+# The comparison reports accuracies, not weights, so its fits stop at this share of their first gradient.
+GRID_TOLERANCE = 1e-4
 
 
 @dataclass
@@ -314,32 +314,36 @@ def model_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every preset x vectorizer x classifier, fitted on the prepared reviews
     and scored on the labelled incoming reviews, ranked by accuracy.
 
-    Each preset cleans training and test text once; each vectorizer is fitted
-    once per preset and its features are cached for the three classifiers.
+    Each preset cleans training and test text once, each vectorizer is fitted
+    once per preset, and all iterative fits share their passes over the data.
     """
     inp = Inputs(spark, data_dir)
     test_raw = labelled_current(inp).cache()
     stop, english, lexicon = inp.production_stop, inp.english_stop, inp.lexicon
 
-    def fitted(preset: str) -> list[tuple]:
-        rows = []
+    def vectorized(preset: str) -> list[tuple]:
         docs = prepared_docs(inp, preset=preset).cache()
         test = presets.apply(test_raw, preset, stop, out_col="_clean", lexicon=lexicon).cache()
         test_terms = fx.document_terms(test, "_clean", "review_id", english).cache()
-        for vectorizer in models.VECTORIZERS:
-            feats = models.build_features(docs, "review_id", "review", "sentiment", vectorizer, extra_stop=english)
-            feats.values = feats.values.cache()
-            for classifier in models.CLASSIFIERS:
-                model = models.train(feats, "review_id", classifier, preset, tol=GRID_TOLERANCE, max_cg=30)
-                rows.append((preset, vectorizer, classifier, _evaluate_fit(feats, model, test_terms, test)))
-            feats.values.unpersist()
-        for cached in (test_terms, test, docs):
-            cached.unpersist()
-        return rows
-
-    # A fit is many short jobs in a row, so presets are fitted side by side to keep the cluster busy.
+        feats = [models.build_features(docs, "review_id", "review", "sentiment", vectorizer, extra_stop=english)
+                 for vectorizer in models.VECTORIZERS]
+        docs.unpersist()
+        return [(preset, f, test, test_terms) for f in feats]
+
+    def accuracies(case: tuple, fitted: list[models.LinearModel]) -> list[tuple]:
+        preset, feats, test, test_terms = case
+        return [(preset, m.spec.vectorizer, m.spec.classifier, _evaluate_fit(feats, m, test_terms, test)) for m in fitted]
+
+    # Presets are independent, so their jobs run side by side.
     with ThreadPoolExecutor(len(GRID_PRESETS)) as pool:
-        results = [row for rows in pool.map(fitted, GRID_PRESETS) for row in rows]
+        cases = [case for made in pool.map(vectorized, GRID_PRESETS) for case in made]
+        fitted = models.train_all([c[1] for c in cases], "review_id", [c[0] for c in cases], tol=GRID_TOLERANCE)
+        results = [row for rows in pool.map(accuracies, cases, fitted) for row in rows]
+    for _, feats, test, test_terms in cases:
+        feats.release()
+        test.unpersist()
+        test_terms.unpersist()
+    test_raw.unpersist()
     out = spark.createDataFrame(results, "processing string, vectorizer string, classifier string, accuracy double")
     return out.orderBy(F.desc("accuracy"), "processing", "vectorizer", "classifier")
 
