@@ -1,8 +1,8 @@
 """Feature hashing: 32-bit MurmurHash3 (x86 variant) of a term's UTF-8 bytes.
 
 Spark's own ``hash`` is seeded with 42 and mixes string tails differently
-from the published algorithm, so the standard hash is computed here, once per
-distinct term, and joined back to the term occurrences.
+from the published algorithm, so the standard hash is computed here, in
+place, once per distinct term of an Arrow batch.
 """
 
 from __future__ import annotations
@@ -59,10 +59,10 @@ def bucket_of(term: str, n_buckets: int) -> int:
 
 
 def murmur3_bucket(term: Column, n_buckets: int) -> Column:
-    """Vectorized (Arrow-batched) bucket of each term; apply to distinct terms."""
+    """Bucket of each term (null for null)."""
 
     @F.pandas_udf("int")
     def _bucket(terms: pd.Series) -> pd.Series:
-        return terms.map(lambda t: None if t is None else bucket_of(t, n_buckets)).astype("Int32")
+        return terms.map({t: bucket_of(t, n_buckets) for t in terms.dropna().unique()}).astype("Int32")
 
     return _bucket(term)

@@ -135,10 +135,9 @@ def tfidf_vectors(tf: DataFrame, vocab: DataFrame, id_col: str, k: int | None, s
 def hashed_vectors(doc_terms: DataFrame, id_col: str, n_buckets: int = 5000) -> DataFrame:
     """(id, bucket, weight): hashed term counts, L2-normalized, no vocabulary.
 
-    The hash is computed once per distinct term and joined back.
+    Terms are hashed where they are, so nothing is shuffled by term.
     """
-    tf = term_counts(doc_terms, id_col)
-    buckets = tf.select("term").distinct().select("term", hashing.murmur3_bucket(F.col("term"), n_buckets).alias("bucket"))
-    counts = tf.join(buckets, "term").groupBy(id_col, "bucket").agg(F.sum("tf").cast("double").alias("_c"))
+    tf = term_counts(doc_terms, id_col).withColumn("bucket", hashing.murmur3_bucket(F.col("term"), n_buckets))
+    counts = tf.groupBy(id_col, "bucket").agg(F.sum("tf").cast("double").alias("_c"))
     norm = F.sqrt(F.sum(F.col("_c") * F.col("_c")).over(Window.partitionBy(id_col)))
     return counts.select(id_col, F.col("bucket").cast("int"), (F.col("_c") / norm).alias("weight"))

@@ -12,7 +12,6 @@ newest compares parsed times, never the text (day-first names sort wrongly).
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +26,10 @@ VERSION_PATTERN = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})_([0-9]{1,2})\.([0-9]
 
 def version_time(name):
     """Parsed version time of a name Column; null unless it is a real time."""
-    parts = [F.regexp_extract(name, VERSION_PATTERN, i) for i in range(1, 6)]
-    padded = F.concat_ws(
-        "", F.lpad(parts[0], 2, "0"), F.lit("."), F.lpad(parts[1], 2, "0"), F.lit("."), parts[2], F.lit("_"),
-        F.lpad(parts[3], 2, "0"), F.lit("."), F.lpad(parts[4], 2, "0"),
-    )
-    parsed = F.try_to_timestamp(padded, F.lit("dd.MM.yyyy_HH.mm")).cast("timestamp_ntz")
-    # The formatter is lenient on some overflows; keep only exact round trips.
-    exact = F.date_format(parsed, "dd.MM.yyyy_HH.mm") == padded
-    return F.when(name.rlike(VERSION_PATTERN) & exact, parsed)
+    day, month, year, hour, minute = (F.lpad(F.regexp_extract(name, VERSION_PATTERN, i), n, "0")
+                                      for i, n in enumerate((2, 2, 4, 2, 2), 1))
+    iso = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), hour, F.lit(":"), minute, F.lit(":00"))
+    return F.when(name.rlike(VERSION_PATTERN), iso.try_cast("timestamp_ntz"))
 
 
 def version_name(when: dt.datetime) -> str:
@@ -142,7 +136,3 @@ def _exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def local_exists(path: str) -> bool:
-    return os.path.exists(path)

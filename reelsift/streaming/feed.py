@@ -99,7 +99,8 @@ _STATE_SCHEMA = T.StructType([
 
 def on_time(feed: DataFrame) -> DataFrame:
     """Rows with their posting hour, kept only if they arrived within the hour's window."""
-    hour = F.date_trunc("hour", F.col("posted_at")).cast("timestamp_ntz")
+    # Cut as text: date_trunc would go through the session time zone and move hours that it skips.
+    hour = F.concat(F.substring(F.col("posted_at").cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
     deadline = hour + F.expr("INTERVAL 25 HOURS")
     return feed.select(
         hour.alias("window_start"), "review_id", "received_at", arrival_instant().alias("_arrival"),
