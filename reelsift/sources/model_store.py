@@ -49,7 +49,7 @@ class ModelStore:
     # ------------------------------------------------------------ reading
     def _own(self, sub: str, schema) -> DataFrame | None:
         path = f"{self.root}/{sub}"
-        if not _exists(self.spark, path):
+        if not exists(self.spark, path):
             return None
         return self.spark.read.schema(schema).parquet(path)
 
@@ -118,8 +118,8 @@ class ModelStore:
 
     def save(self, model: LinearModel, name: str) -> LinearModel:
         """Write a version's terms and catalog row; refuses an existing name."""
-        exists = self.catalog().where(F.col("model_name") == name).limit(1).collect()
-        if exists or _exists(self.spark, f"{self.root}/terms/model_name={name}"):
+        taken = self.catalog().where(F.col("model_name") == name).limit(1).collect()
+        if taken or exists(self.spark, f"{self.root}/terms/model_name={name}"):
             raise ValueError(f"model version {name!r} already exists")
         spec = model.spec
         model.terms.select("term", "idf", "coef").write.mode("error").parquet(f"{self.root}/terms/model_name={name}")
@@ -131,7 +131,7 @@ class ModelStore:
         return model.named(name)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

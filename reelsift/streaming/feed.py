@@ -9,8 +9,8 @@ and restarted without losing or repeating rows:
   sink, exactly once.
 - ``hourly_counts``: per posting hour, the latest on-time row of each review,
   counted by label. A custom stateful operator (``applyInPandasWithState``)
-  keeps one small state per open hour and emits the hour when the arrival
-  watermark passes its deadline (hour start + 25 hours).
+  keeps STATE_PARTS states per open hour, split by review id, and emits them
+  when the arrival watermark passes the hour's deadline (start + 25 hours).
 - ``score_feed``: each micro-batch is scored with a model fixed at start and
   written under its batch id (re-running a batch overwrites it); readers take
   the row with the latest arrival per review, so edits replace earlier
@@ -36,6 +36,8 @@ from reelsift.operators import labels
 ARRIVAL_DELAY = "1 minute"
 # A posting hour accepts rows that arrive until its start plus this much.
 ON_TIME_WINDOW = dt.timedelta(hours=25)
+# The reviews of one hour are spread over so many states, and thus tasks.
+STATE_PARTS = 16
 
 
 def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -140,9 +142,9 @@ def _hour_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
 
 
 def hourly_counts(feed: DataFrame) -> DataFrame:
-    """Emits each posting hour once the arrival watermark passes its deadline."""
-    rows = on_time(feed).withWatermark("_arrival", ARRIVAL_DELAY)
-    return rows.groupBy("window_start").applyInPandasWithState(
+    """Emits each posting hour, in parts to add up, once the arrival watermark passes its deadline."""
+    rows = on_time(feed).withColumn("part", F.pmod(F.xxhash64("review_id"), F.lit(STATE_PARTS)))
+    return rows.withWatermark("_arrival", ARRIVAL_DELAY).groupBy("window_start", "part").applyInPandasWithState(
         _hour_state, HOURLY_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
@@ -154,24 +156,32 @@ def hourly_counts_batch(rows: DataFrame) -> DataFrame:
         F.count_if(F.col("label") == 0).alias("negative"), F.count_if(~F.col("label").isin(0, 1)).alias("unlabelled"))
 
 
-def run_hourly(spark: SparkSession, source: str, out: str, checkpoint: str, close_at_end: bool = True,
-               **run) -> DataFrame:
-    """Run the hourly stream to the end of the available input.
-
-    Hours whose deadline lies beyond the last arrival are still open when the
-    input ends; with ``close_at_end`` they are closed by the same rule in
-    batch, so the result covers the whole feed.
-    """
+def run_hourly(spark: SparkSession, source: str, out: str, checkpoint: str, **run) -> DataFrame:
+    """Run the hourly stream to the end of the available input; returns the hours it has emitted."""
     stream = hourly_counts(read_feed(spark, source, run.pop("max_files_per_trigger", None)))
     writer = stream.writeStream.format("parquet").outputMode("append").option("path", out) \
         .option("checkpointLocation", checkpoint)
     _run(writer, **run)
-    emitted = spark.read.schema(HOURLY_SCHEMA).parquet(out)
-    if not close_at_end:
-        return emitted
-    source_rows = on_time(spark.read.schema(schemas.INCOMING_REVIEWS).parquet(source))
-    open_rows = source_rows.join(emitted.select("window_start"), "window_start", "left_anti")
-    return emitted.unionByName(hourly_counts_batch(open_rows))
+    parts = spark.read.schema(HOURLY_SCHEMA).parquet(out)
+    return parts.groupBy("window_start").agg(*[F.sum(c).alias(c) for c in HOURLY_SCHEMA.fieldNames()[1:]])
+
+
+def open_hours(spark: SparkSession, source: str, emitted: DataFrame) -> DataFrame:
+    """Counts so far of the hours that still accept rows when the input ends.
+
+    Only hours whose deadline the watermark has not passed count as open, so an
+    hour that the stream should have emitted is never filled in here. Just the
+    last day of posts is read.
+    """
+    rows = spark.read.schema(schemas.INCOMING_REVIEWS).parquet(source)
+    last = on_time(rows).agg(F.max("received_at")).first()[0]
+    if last is None:
+        return emitted.limit(0)
+    # A second covers the rounding of the watermark; hours emitted at the edge are left out below.
+    since = last - dt.timedelta(minutes=1, seconds=1) - ON_TIME_WINDOW
+    recent = on_time(rows.where(F.col("posted_at") >= F.lit(since.isoformat()).cast("timestamp_ntz"))).where(
+        F.col("window_start") >= F.lit(since.isoformat()).cast("timestamp_ntz"))
+    return hourly_counts_batch(recent.join(emitted.select("window_start"), "window_start", "left_anti"))
 
 
 # ------------------------------------------------------------ scoring
