@@ -250,7 +250,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     tf_all = tf_parts[0]
     for p in tf_parts[1:]:
         tf_all = tf_all.unionByName(p)
-    j = tf_all.join(F.broadcast(model_terms), ["term", "preprocessing"])
+    j = tf_all.join(model_terms, ["term", "preprocessing"])
     is_count = F.col("vectorizer") == models.COUNT
     tfw = F.when(F.col("sublinear_tf"), F.lit(1.0) + F.log(F.col("tf"))).otherwise(F.col("tf").cast("double"))
     w = F.when(is_count, F.col("tf").cast("double")).otherwise(tfw * F.col("idf"))

@@ -7,7 +7,7 @@ import pytest
 
 import oracle
 from reelsift.plans import inference, monitoring
-from reelsift.plans.common import Inputs
+from reelsift.plans.common import Inputs, current_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -35,3 +35,14 @@ def test_model_drift_counts_each_versions_predictions(spark, sf0001):
 def test_model_drift_keeps_versions_in_an_empty_window(spark, sf0001):
     rows = monitoring.model_drift(spark, sf0001, from_time=dt.datetime(2200, 1, 1)).collect()
     assert rows and all(tuple(r)[1:] == (0, 0, 0.0, 0) for r in rows)
+
+
+def test_leaderboard_ranks_versions_by_their_own_scores(spark, sf0001):
+    label = {r.review_id: r.sentiment for r in current_rows(Inputs(spark, sf0001).incoming).collect()}
+    code = {"positive": 1, "negative": 0}
+    rows = inference.model_leaderboard(spark, sf0001).orderBy("rank").collect()
+    for r in rows:
+        hits = [s.prediction == code[label[s.review_id]] for s in inference.decision_scores(spark, sf0001, r.model_name).collect()
+                if s.prediction is not None and label[s.review_id] in code]
+        assert (r.n, r.accuracy) == (len(hits), pytest.approx(sum(hits) / len(hits)))
+    assert rows and [r.model_name for r in rows] == [r.model_name for r in sorted(rows, key=lambda r: (-r.accuracy, r.model_name))]
