@@ -20,9 +20,32 @@ def base(rows, train):
 
 def test_probabilities_of_all_bytes_sum_to_one(spark, docs):
     rows = docs([(i, f"some text {i % 7} with a few words {i * i}") for i in range(200)])
-    tree = context_tree.grown(context_tree.byte_counts(rows, "text"))
-    assert len(tree.scores) > 100
-    assert np.allclose((10.0**tree.scores.astype(float)).sum(1), 1, atol=5e-3)
+    counts = context_tree.byte_counts(rows, "text")
+    root, table = context_tree.grown(counts), counts.toPandas()
+    for near, group in table.groupby("near"):
+        seen = np.unique(group.code.to_numpy() >> 8)
+        unseen = (near << 15) + np.arange(0, 1 << 15, 999)
+        asked = np.union1d(seen, unseen)[:, None] << 8 | np.arange(256)
+        found = root.log10(group.code.to_numpy(), group.n.to_numpy(), asked.ravel()).reshape(asked.shape)
+        assert np.allclose((10.0**found).sum(1), 1)
+    assert sum(len(np.unique(table.code.to_numpy() >> (8 + 5 * k))) for k in range(6)) > 100
+
+
+def test_rare_contexts_count_in_a_large_corpus(docs):
+    # Made-up words: "zqxjkv" is in five texts, among three million bytes of others.
+    rows = [(i, "zqxjkv") for i in range(5)] + [(10 + i, "some other words " * 9000) for i in range(20)] + [(99, "zqxjkv"), (100, "zvkjxq")]
+    got = {r.id: r.score for r in context_tree.scored(docs(rows), F.col("doc_id") < 99).collect()}
+    assert got[99] == pytest.approx(got[0])
+    assert got[99] > -6  # the first letter is rare after a start, the others follow from those before
+    assert got[100] < 3 * got[99]
+
+
+def test_scores_do_not_depend_on_blocks(docs, monkeypatch):
+    rows = docs([(i, f"some text {i % 7} with words {i * i}" if i % 5 else None) for i in range(300)])
+    want = {r.id: r.score for r in context_tree.scored(rows.coalesce(1), F.col("doc_id") % 3 > 0).collect()}
+    monkeypatch.setattr(context_tree, "LOOKUP_BLOCKS", 2)
+    got = {r.id: r.score for r in context_tree.scored(rows.repartition(7), F.col("doc_id") % 3 > 0).collect()}
+    assert got == pytest.approx(want)
 
 
 def test_base_scores_equal_a_plain_counter(docs):
