@@ -9,6 +9,7 @@ windows and applied to every window of every text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -146,6 +147,33 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_c
     return train(np.concatenate(windows), rank[kinds[np.concatenate(owners)]], [languages[i] for i in order])
 
 
+def _predicted(column: pa.Array, network: Network | None) -> Iterator[tuple[int, pa.Array, pa.Array]]:
+    """Runs of a column's texts: the place of the first, and all their languages and scores."""
+    for part in text_bytes.slices(column, BATCH_BYTES):
+        texts = column.slice(part.first, len(part))
+        letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+        names, scores = np.full(len(part), UNDETERMINED, object), np.zeros(len(part))
+        if network is not None and letters.any():
+            windows, counts = _windows(part)
+            chances = np.concatenate([network.probabilities(windows[i:i + 8192]) for i in range(0, len(windows), 8192)])
+            bounds = np.concatenate([[0], np.cumsum(counts)])
+            mean = text_bytes.sums_by_text(chances, bounds) / np.maximum(counts, 1)[:, None]
+            names[letters] = np.array(network.languages, object)[mean.argmax(1)[letters]]
+            scores[letters] = np.clip(mean.max(1)[letters], 0, 1)
+        yield part.first, pa.array(names, pa.string()), pa.array(scores)
+
+
+def with_languages(docs: DataFrame, network: Network, text_col: str = "text", label_col: str = "lang") -> DataFrame:
+    """The same rows, with the predicted language where there is none. Labelled texts are not looked at."""
+    net = docs.sparkSession.sparkContext.broadcast(network)
+
+    def predict(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.string()), *(names for _, names, _ in _predicted(texts, net.value))])
+
+    unlabelled = F.when(F.col(label_col).isNull(), F.col(text_col))
+    return docs.withColumn(label_col, F.coalesce(label_col, F.arrow_udf(predict, "string", F.ArrowUDFType.SCALAR)(unlabelled)))
+
+
 def identify(docs: DataFrame, network: Network | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, lang, score) for every input row.
 
@@ -156,19 +184,8 @@ def identify(docs: DataFrame, network: Network | None, id_col: str = "doc_id", t
 
     def predict(batches):
         for batch in batches:
-            for part in text_bytes.slices(batch.column(1), BATCH_BYTES):
-                texts = batch.column(1).slice(part.first, len(part))
-                letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-                names, scores = np.full(len(part), UNDETERMINED, object), np.zeros(len(part))
-                if net.value is not None and letters.any():
-                    windows, counts = _windows(part)
-                    chances = np.concatenate([net.value.probabilities(windows[i:i + 8192]) for i in range(0, len(windows), 8192)])
-                    bounds = np.concatenate([[0], np.cumsum(counts)])
-                    mean = text_bytes.sums_by_text(chances, bounds) / np.maximum(counts, 1)[:, None]
-                    names[letters] = np.array(net.value.languages, object)[mean.argmax(1)[letters]]
-                    scores[letters] = np.clip(mean.max(1)[letters], 0, 1)
-                yield pa.record_batch({"id": batch.column(0).slice(part.first, len(part)),
-                                       "lang": pa.array(names, pa.string()), "score": pa.array(scores)})
+            for first, names, scores in _predicted(batch.column(1), net.value):
+                yield pa.record_batch({"id": batch.column(0).slice(first, len(names)), "lang": names, "score": scores})
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(predict, "id long, lang string, score double")
 

@@ -3,6 +3,18 @@ import pytest
 pipeline = pytest.importorskip("corpus_pipeline")
 
 
+def test_language_stage_keeps_unlabelled_texts_and_fills_in_their_language(spark):
+    # Made-up texts in two made-up languages; every fifth has no label.
+    text = lambda i: " ".join(("kala mata" if i % 2 else "wrung stosh") for _ in range(5 + i % 7))
+    rows = [(i, text(i), None if i % 5 == 0 else ("ka" if i % 2 else "wr")) for i in range(200)] + [(None, "12 34", None), (None, "kala mata kala", "wr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = pipeline.identify_language(spark, docs, "").collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.lang) for r in got) == [(-1, "wr")] + [(i, "ka" if i % 2 else "wr") for i in range(200)]
+    unlabelled = docs.selectExpr("doc_id", "text", "cast(null as string) as lang")
+    got = pipeline.identify_language(spark, unlabelled, "").collect()
+    assert len(got) == 201 and {r.lang for r in got} == {None}
+
+
 def test_stages_keep_clean_documents_and_drop_the_rest(spark):
     # Made-up documents: a shared line, near copies, a text without letters, a null text.
     line = "Subscribe to our newsletter for more"
