@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm import byte_bpe, context_tree, embedding_dedup, exact_dedup, language, line_dedup, mixing, near_dedup, token_counts, toxicity
+from reelsift.llm import byte_bpe, context_tree, embedding_dedup, exact_dedup, language, line_dedup, mixing, near_dedup, token_counts, token_files, toxicity
+from reelsift.session import new_run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +94,11 @@ def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     found = embedding_dedup.near_vectors(_table(spark, data_dir, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def token_file_entries(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to binary files, and list what the files hold of each (by default with the word tokenizer of TOKENIZER_DIR)."""
+    tokenizer = token_files.read_tokenizer(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    folder = new_run_dir(spark, "token-files")
+    token_files.write(_table(spark, data_dir, "documents"), tokenizer, folder, end_id=1)
+    return token_files.read(spark, folder).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
