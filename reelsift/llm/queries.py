@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm import byte_bpe, context_tree, embedding_dedup, exact_dedup, language, line_dedup, mixing, near_dedup, token_counts, token_files, toxicity
+from reelsift.llm import byte_bpe, context_tree, embedding_dedup, exact_dedup, filter_audit, language, line_dedup, mixing, near_dedup, token_counts, token_files, toxicity
 from reelsift.session import new_run_dir
 
 
@@ -102,3 +102,19 @@ def token_file_entries(spark: SparkSession, data_dir: str, tokenizer_path: str |
     folder = new_run_dir(spark, "token-files")
     token_files.write(_table(spark, data_dir, "documents"), tokenizer, folder, end_id=1)
     return token_files.read(spark, folder).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove in each language, alone and in all 120 orders.
+
+    A: under 200 words. B: fewer than half of the words are distinct. C: over 3% capitals.
+    D: has symbols. E: repeats the text of a smaller id.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), "text")
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = filter_audit.text_counts(docs).select(
+        F.col("doc_id").alias("id"), "part", "digest", (F.col("n_words") < 200).alias("A"), (100 * F.col("n_distinct") < 50 * F.col("n_words")).alias("B"),
+        (100 * F.col("n_capitals") > 3 * F.col("n_chars")).alias("C"), (F.col("n_symbols") > 0).alias("D"))
+    marked = rows.join(labels.withColumnRenamed("doc_id", "id"), "id", "left")
+    return filter_audit.interactions(marked, list("ABCD"), copies="E", marks=["good", "toxic"])
