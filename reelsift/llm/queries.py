@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm import byte_bpe, context_tree, embedding_dedup, exact_dedup, filter_audit, language, line_dedup, mixing, near_dedup, token_counts, token_files, toxicity
+from reelsift.llm import byte_bpe, context_tree, embedding_dedup, exact_dedup, filter_audit, language, line_dedup, merkle, mixing, near_dedup, token_counts, token_files, toxicity
 from reelsift.session import new_run_dir
 
 
@@ -118,3 +118,17 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
         (100 * F.col("n_capitals") > 3 * F.col("n_chars")).alias("C"), (F.col("n_symbols") > 0).alias("D"))
     marked = rows.join(labels.withColumnRenamed("doc_id", "id"), "id", "left")
     return filter_audit.interactions(marked, list("ABCD"), copies="E", marks=["good", "toxic"])
+
+
+def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents by language, checked against a copy in which about every seventh ``n_chars`` is one higher."""
+    docs = _table(spark, data_dir, "documents")
+    digest = lambda n_chars: merkle.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    rows = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), F.when(altered, digest(F.col("n_chars") + 1)).alias("altered"))
+    made = merkle.manifest(rows, "lang", "doc_id", "leaf", carried=["altered"])
+    folded = merkle.folded(F.coalesce("altered", "leaf"), F.col("path"))
+    return made.rows.select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", F.lit(made.root).alias("root"),
+        F.sha2(F.array_join("path.digest", "").cast("binary"), 256).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
