@@ -18,9 +18,11 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ from reelsift.llm.tables import shuffle_partitions
 SHARD_IDS = 8 << 20
 MEMO_WORDS, MEMO_BYTES = 1 << 19, 16 << 20  # what a task remembers at most of the words that it has encoded
 BATCH_IDS = 1 << 20
+AFTER_LETTER = r"(\pL)([!-/:-@\[-`{-~])"  # a letter and the ASCII punctuation after it
 
 _HEAD = struct.Struct("<8sB7xQ")
 _MAGIC = b"TOKENIDS"
@@ -70,7 +73,7 @@ class TokenShard:
 
 
 class _WordEncoder:
-    """Token ids of texts, from a tokenizer that treats words between white space apart; each word is encoded once."""
+    """Token ids of texts, from a tokenizer that ``read_tokenizer`` accepts; a task encodes each piece of text once."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -81,56 +84,51 @@ class _WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.places = _Places()
+        self.places: dict[str, int] = {}
         self.sizes, self.flat, self.held = np.zeros(0, np.int64), np.zeros(0, np.uint32), 0
 
-    def _encode_new(self) -> None:
-        new = self.places.new
-        encoded = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)]
-        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, encoded), np.int64, len(encoded))])
-        self.flat = np.concatenate([self.flat, *(np.array(ids, np.uint32) for ids in encoded)])
+    def _places_of(self, pieces: list[str]) -> np.ndarray:
+        """Each piece's place in ``sizes``, encoding those that are new."""
+        if len(self.places) > MEMO_WORDS or self.held > MEMO_BYTES:
+            self._forget()
+        new = [p for p in pieces if p not in self.places]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))])
         self.held += sum(map(len, new))
-        new.clear()
+        return np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces))
 
-    def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(number of ids of each text, all ids end to end), every text closed by ``end_id``."""
-        if len(self.places) > MEMO_WORDS or self.held > MEMO_BYTES:
-            self._forget()
-        place = self.places.__getitem__
-        words = [np.fromiter(map(place, text.split()), np.int64) for text in texts]
-        self._encode_new()
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        # The end of a text is one more word, with one id, after all others.
+        cut = pc.replace_substring_regex(pc.fill_null(texts, ""), pattern=AFTER_LETTER, replacement=r"\1 \2")
+        pieces = pc.ascii_split_whitespace(cut)
+        counts = pc.list_value_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
+        found = pieces.flatten().dictionary_encode()
+        which = self._places_of(found.dictionary.to_pylist())[found.indices.to_numpy()]
+        # The end of a text is one more piece, with one id, after all others.
         sizes, flat = np.append(self.sizes, 1), np.append(self.flat, np.uint32(end_id))
-        which = np.insert(np.concatenate(words), np.cumsum(counts), len(self.sizes))
+        which = np.insert(which, np.cumsum(counts), len(self.sizes))
         taken = sizes[which]
         ends = np.cumsum(taken)
         starts = np.cumsum(sizes) - sizes
-        ids = flat[np.repeat(starts[which] - (ends - taken), taken) + np.arange(len(taken) and ends[-1])]
+        ids = flat[np.repeat(starts[which] - (ends - taken), taken) + np.arange(ends[-1])]
         return np.diff(ends[np.cumsum(counts + 1) - 1], prepend=0), ids
 
 
-class _Places(dict):
-    """Words in the order of their first use, with a list of those not encoded yet."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[bytes] = []
-
-    def __missing__(self, word: bytes) -> int:
-        self.new.append(word)
-        place = self[word] = len(self)
-        return place
-
-
 def read_tokenizer(path: str) -> str:
-    """The definition in a tokenizer file, refused if white space changes how the words beside it are encoded."""
+    """The definition in a tokenizer file.
+
+    Texts are encoded in pieces, so the tokenizer must drop white space, and no token
+    may hold a letter and the punctuation after it. Others are refused.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    if ids(" two\n words,  ") != ids("two") + ids("words,"):
-        raise ValueError("the tokenizer must drop white space")
+    if ids(" Two\n words., it's  ") != [i for piece in ("Two", "words", ".,", "it", "'s") for i in ids(piece)]:
+        raise ValueError("the tokenizer must drop white space and part letters from punctuation")
     return tokenizer.to_str()
 
 
@@ -161,7 +159,7 @@ def write(docs: DataFrame, tokenizer: str, folder: str, end_id: int, id_col: str
         for batch in batches:
             for texts in text_bytes.slices(batch.column(1)):
                 rows = batch.slice(texts.first, len(texts))
-                n, found = encoder.encode([t or b"" for t in rows.column(1).cast(pa.large_binary()).to_pylist()], end_id)
+                n, found = encoder.encode(rows.column(1), end_id)
                 doc_ids += rows.column(0).to_pylist()
                 sizes.append(n)
                 ids.append(found.astype(f"<u{width}"))
