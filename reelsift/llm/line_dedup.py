@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm.tables import shuffle_partitions, stored
+from reelsift.llm.tables import private, shuffle_partitions, stored
 from reelsift.session import new_run_dir
 
 MIN_CHARS = 20
@@ -93,7 +93,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Rows without an id are not counted as holders and lose shared lines.
 
     Returns the input columns with the text rewritten, plus ``_n_lines`` (before)
-    and ``_n_dropped``. Needs only DataFrame operations.
+    and ``_n_dropped``, which replace any columns of these names. Needs only DataFrame operations.
     """
     located = stored(_located(docs, id_col, text_col), "lines")
     steps = [i / batches for i in range(1, batches)]
@@ -110,16 +110,19 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     shared = stored(runs.lines().where(F.col("n_docs") >= min_documents), "shared-lines")
     lost = located.join(shared, _HASH).where(F.coalesce(F.col("id") < F.col("last_id"), F.lit(True)))
-    by_document = lost.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(
-        F.collect_set("at").alias("_lost")).hint("shuffle_hash")
+    key, version, gone = private(docs, "_id", "_version", "_lost")
+    by_document = lost.groupBy(F.col("id").alias(key), F.col("version").alias(version)).agg(
+        F.collect_set("at").alias(gone)).hint("shuffle_hash")
     text = F.coalesce(F.col(text_col), F.lit(""))
     joined = docs.join(
-        by_document, F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_version")), "left")
+        by_document, F.col(id_col).cast("long").eqNullSafe(F.col(key)) & (F.xxhash64(text) == F.col(version)), "left")
     lines = F.split(text, "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_lost"))
-    rewritten = F.when(F.col("_lost").isNull(), text).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
+    # The lines are bound as a lambda's argument: mentioned inside the inner lambda, the split would run again for every line.
+    picked = F.element_at(F.transform(F.array(lines), lambda all_lines: F.transform(left, lambda i: F.get(all_lines, i))), 1)
+    rewritten = F.when(F.col(gone).isNull(), text).otherwise(F.array_join(picked, "\n"))
+    others = [c for c in docs.columns if c not in ("_n_lines", "_n_dropped")]
     return joined.withColumns({
         text_col: rewritten, "_n_lines": F.size(lines).cast("long"),
-        "_n_dropped": F.coalesce(F.size("_lost"), F.lit(0)).cast("long"),
-    }).select(*docs.columns, "_n_lines", "_n_dropped")
+        "_n_dropped": F.coalesce(F.size(gone), F.lit(0)).cast("long"),
+    }).select(*others, "_n_lines", "_n_dropped")

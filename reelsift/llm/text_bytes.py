@@ -70,6 +70,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         j = min(j, n)
         yield Texts(i, offsets[i:j + 1] - offsets[i], data[offsets[i]:offsets[j]])
         i = j
+    pa.default_memory_pool().release_unused()  # workers idle between stages, and would keep it
 
 
 def words(texts: Texts, separators: np.ndarray = WHITE_SPACE) -> Words:
@@ -99,11 +100,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(base: int, n: int) -> np.ndarray:
-    p = np.full(n, base, dtype=np.uint64)
-    p[0] = 1
-    return np.cumprod(p, dtype=np.uint64)
+_LOW_BITS = 12
+
+
+@lru_cache(maxsize=4)
+def _power_tables(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """base**i for i below 2**_LOW_BITS, and base**(i << _LOW_BITS) up to n; a worker keeps these, so they are small."""
+
+    def powers(of: int, count: int) -> np.ndarray:
+        p = np.full(count, of, dtype=np.uint64)
+        p[0] = 1
+        return np.cumprod(p, dtype=np.uint64)
+
+    return powers(base, 1 << _LOW_BITS), powers(pow(base, 1 << _LOW_BITS, 1 << 64), (n >> _LOW_BITS) + 1)
 
 
 def word_hashes(texts: Texts, found: Words) -> np.ndarray:
@@ -116,8 +125,12 @@ def word_hashes(texts: Texts, found: Words) -> np.ndarray:
         return np.zeros(0, np.uint64)
     size = 1 << int(texts.data.size).bit_length()
     sums = np.zeros(texts.data.size + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[LOWER[texts.data]] * _powers(_STEP, size)[:texts.data.size], out=sums[1:])
-    raw = (sums[found.ends] - sums[found.starts]) * _powers(_STEP_INVERSE, size)[found.starts]
+    low, high = _power_tables(_STEP, size)
+    values = _BYTE_VALUES[LOWER[texts.data]]
+    values *= np.multiply.outer(high, low).ravel()[:len(values)]
+    np.cumsum(values, out=sums[1:])
+    low, high = _power_tables(_STEP_INVERSE, size)
+    raw = (sums[found.ends] - sums[found.starts]) * low[found.starts & (len(low) - 1)] * high[found.starts >> _LOW_BITS]
     return mix(raw + (found.ends - found.starts).astype(np.uint64))
 
 

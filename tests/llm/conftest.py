@@ -7,6 +7,6 @@ def docs(spark):
 
     def make(rows, extra=True):
         df = spark.createDataFrame([(i, t) for i, t in rows], "doc_id long, text string")
-        return df.selectExpr("*", "'x' as id", "1 as row", "2 as digest", "3 as _n") if extra else df
+        return df.selectExpr("*", "'x' as id", "1 as row", "2 as digest", "3 as _n", "4 as _id", "5 as _lost") if extra else df
 
     return make

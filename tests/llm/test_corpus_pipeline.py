@@ -21,7 +21,7 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark):
     body = lambda i: " ".join(f"word{i}x{k}" for k in range(60))
     rows = [(i, f"{body(i)}\n{line}", "en", f"s{i % 2}") for i in range(12)]
     rows += [(20, body(3) + " tail", "en", "s1"), (21, "12 34", "en", "s0"), (22, None, None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").selectExpr("*", "length(text) as n_chars")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").selectExpr("*", "length(text) as n_chars", "1 as _id", "2 as _copies")
     names, stages = zip(*pipeline.STAGES)
     columns = docs.columns
     for stage in stages[:3]:
