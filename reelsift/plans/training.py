@@ -38,23 +38,23 @@ class Prepared:
 
 def prepare(reviews: DataFrame, stop, sample_size: int | None = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED,
             preset: str = presets.BASIC, lexicon=None, text_col: str = "review", label_col: str = "sentiment",
-            id_col: str = "review_id") -> Prepared:
+            id_col: str = "review_id", carried: tuple[str, ...] = ()) -> Prepared:
     """Validate, drop repeated texts, encode labels, sample, clean.
 
     Raises when the text or label column is missing. Which rows are kept
-    never depends on the cleaning.
+    never depends on the cleaning. ``carried`` names further columns to keep.
     """
     missing = [c for c in (text_col, label_col) if c not in reviews.columns]
     if missing:
         raise ValueError(f"training input lacks column(s) {missing}")
     presets.check(preset)
-    # Only id, text and label reach the dedup shuffle.
-    needed = reviews.select(id_col, text_col, label_col)
+    # Only the columns in use reach the dedup shuffle.
+    needed = reviews.select(id_col, text_col, label_col, *carried)
     kept = dedup.dedup_text(needed, text_col, id_col).withColumn("_label", labels.encode(F.col(label_col)))
-    usable = kept.where(F.col(text_col).isNotNull() & F.col("_label").isNotNull()).select(id_col, text_col, "_label")
+    usable = kept.where(F.col(text_col).isNotNull() & F.col("_label").isNotNull()).select(id_col, text_col, "_label", *carried)
     sampled = sampling.exact_sample(usable, sample_size, id_col, seed)
     cleaned = presets.apply(sampled, preset, stop, id_col, text_col, "_clean", lexicon)
-    docs = cleaned.select(F.col(id_col), F.col("_clean").alias(text_col), F.col("_label").cast("int").alias(label_col))
+    docs = cleaned.select(F.col(id_col), F.col("_clean").alias(text_col), F.col("_label").cast("int").alias(label_col), *carried)
     return Prepared(docs, dedup.training_rejects(reviews, text_col, label_col))
 
 
