@@ -4,8 +4,8 @@ Spark's CSV defaults lose doubled quotes, embedded line breaks, surrounding
 whitespace and the difference between null and the empty string. Every
 field that needs it is quoted, quotes are escaped by doubling, nothing is trimmed, null is
 written as an unquoted empty field and the empty string as "". A multi-line
-CSV file cannot be split between tasks, so a table is written as many part
-files and read back in parallel, one task per file.
+CSV file cannot be split between tasks here, so a table is written as many part
+files and read back in parallel, one task per file; ``csv_records`` reads large single files.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_OPTIONS = {
+OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -32,14 +32,14 @@ _OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     # The empty string is written quoted ("") so it reads back as "", not null.
-    df.write.mode(mode).options(**_OPTIONS).option("emptyValue", '""').csv(path)
+    df.write.mode(mode).options(**OPTIONS).option("emptyValue", '""').csv(path)
 
 
 # On read, an unquoted empty field comes back as this token and so as null,
 # while a quoted empty field ("") stays the empty string.
-_READ_NULL = "\u0000"
+READ_NULL = "\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headered CSV folder with a declared schema; fails on a bad row."""
-    return spark.read.options(**_OPTIONS).option("nullValue", _READ_NULL).schema(schema).csv(path)
+    return spark.read.options(**OPTIONS).option("nullValue", READ_NULL).schema(schema).csv(path)
