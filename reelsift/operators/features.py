@@ -22,6 +22,7 @@ from reelsift.session import shared_dir
 
 # A capped vocabulary up to this many terms is broadcast to the tasks.
 BROADCAST_VOCABULARY_TERMS = 1_000_000
+HASH_BUCKETS = 5000
 
 
 def by_document(docs: DataFrame, id_col: str) -> DataFrame:
@@ -132,7 +133,7 @@ def tfidf_vectors(tf: DataFrame, vocab: DataFrame, id_col: str, k: int | None, s
     return w.select(*cols, (F.col("_w") / norm).alias("weight"))
 
 
-def hashed_vectors(doc_terms: DataFrame, id_col: str, n_buckets: int = 5000) -> DataFrame:
+def hashed_vectors(doc_terms: DataFrame, id_col: str, n_buckets: int = HASH_BUCKETS) -> DataFrame:
     """(id, bucket, weight): hashed term counts, L2-normalized, no vocabulary.
 
     Terms are hashed where they are, so nothing is shuffled by term.

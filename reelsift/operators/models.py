@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelsift.operators import features as fx
 from reelsift.operators import solver
+from reelsift.operators.cleaners import Cleaner
 
 LOGISTIC_REGRESSION = "Logistic Regression"
 LINEAR_SVC = "Linear SVC"
@@ -28,7 +29,7 @@ CLASSIFIERS = (LOGISTIC_REGRESSION, NAIVE_BAYES, LINEAR_SVC)
 COUNT = "CountVectorizer"
 TFIDF = "TfidfVectorizer"
 HASHING = "HashingVectorizer"
-VECTORIZERS = (COUNT, TFIDF)
+VECTORIZERS = (COUNT, TFIDF, HASHING)
 
 # Classifiers whose score is a probability (sigmoid of the margin).
 PROBABILISTIC = (LOGISTIC_REGRESSION, NAIVE_BAYES)
@@ -53,10 +54,11 @@ class ModelSpec:
 @dataclass
 class LinearModel:
     spec: ModelSpec
-    terms: DataFrame  # term, idf (null for counts), coef
+    terms: DataFrame  # term (a bucket's number if hashed), idf (only for TF-IDF), coef
+    cleaner: Cleaner | None = None  # the caller's own, where the spec names no preset
 
     def named(self, name: str) -> "LinearModel":
-        return LinearModel(replace(self.spec, model_name=name), self.terms)
+        return replace(self, spec=replace(self.spec, model_name=name))
 
 
 def check_classifier(name: str) -> str:
@@ -78,9 +80,11 @@ def document_weights(doc_terms: DataFrame, model: LinearModel, id_col: str) -> D
     """(id, term, weight, coef): the model's features of each document.
 
     Terms outside the model are ignored; TF-IDF weights are L2-normalized
-    over the kept terms.
+    over the kept terms. Hashed terms are all known; their "term" is the bucket.
     """
     spec = model.spec
+    if spec.vectorizer == HASHING:
+        return _hashed_weights(doc_terms, model, id_col)
     terms = model.terms.select("term", "idf", "coef")
     if spec.max_features is not None and spec.max_features <= fx.BROADCAST_VOCABULARY_TERMS:
         terms = F.broadcast(terms)
@@ -95,12 +99,21 @@ def document_weights(doc_terms: DataFrame, model: LinearModel, id_col: str) -> D
     return w.select(id_col, "term", (F.col("_w") / norm).alias("weight"), "coef")
 
 
+def _hashed_weights(doc_terms: DataFrame, model: LinearModel, id_col: str) -> DataFrame:
+    hashed = fx.hashed_vectors(doc_terms, id_col, model.spec.max_features)
+    return hashed.select(id_col, F.col("bucket").cast("string").alias("term"), "weight").join(model.terms.select("term", "coef"), "term").select(
+        id_col, "term", "weight", "coef")
+
+
 def margins(doc_terms: DataFrame, model: LinearModel, id_col: str) -> DataFrame:
     """(id, margin) for documents with at least one model term.
 
     The L2 norm and the dot product come out of one per-document aggregate.
     """
     spec = model.spec
+    if spec.vectorizer == HASHING:
+        return _hashed_weights(doc_terms, model, id_col).groupBy(id_col).agg(
+            (F.lit(spec.intercept) + F.sum(F.col("weight") * F.col("coef"))).alias("margin"))
     terms = model.terms.select("term", "idf", "coef")
     if spec.max_features is not None and spec.max_features <= fx.BROADCAST_VOCABULARY_TERMS:
         terms = F.broadcast(terms)
@@ -157,9 +170,14 @@ class Features:
 def build_features(docs: DataFrame, id_col: str, text_col: str, label_col: str, vectorizer: str,
                    sublinear_tf: bool = False, max_features: int | None = None, extra_stop=(),
                    ngrams: bool = False) -> Features:
-    """Fit a vocabulary on the documents and vectorize them."""
+    """Fit a vocabulary on the documents and vectorize them.
+
+    For hashed features ``max_features`` is the number of buckets, and there is nothing to fit.
+    """
     check_vectorizer(vectorizer)
     docs = fx.by_document(docs.select(id_col, text_col, label_col), id_col).cache()
+    if vectorizer == HASHING:
+        return _hashed_features(docs, id_col, text_col, label_col, max_features or fx.HASH_BUCKETS, extra_stop, ngrams)
     n_docs = docs.count()
     doc_terms = fx.document_terms(docs, text_col, id_col, extra_stop, ngrams)
     tf = fx.term_counts(doc_terms, id_col).cache()
@@ -175,6 +193,16 @@ def build_features(docs: DataFrame, id_col: str, text_col: str, label_col: str,
     return Features(labels, values, vocab, n_features, vectorizer, sublinear_tf, max_features, (docs, tf, vocab))
 
 
+def _hashed_features(docs: DataFrame, id_col: str, text_col: str, label_col: str, buckets: int, extra_stop, ngrams: bool) -> Features:
+    hashed = fx.hashed_vectors(fx.document_terms(docs, text_col, id_col, extra_stop, ngrams), id_col, buckets)
+    term = F.col("bucket").cast("string").alias("term")
+    values = hashed.select(id_col, term, F.col("bucket").alias("idx"), F.col("weight").alias("value"))
+    vocab = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).select(
+        term, F.col("bucket").alias("idx"), F.lit(None).cast("double").alias("idf"))
+    labels = docs.select(id_col, F.col(label_col).cast("int").alias("label"))
+    return Features(labels, values, vocab, buckets, HASHING, False, buckets, (docs,))
+
+
 def _spec(features: Features, classifier: str, intercept: float, preprocessing: str) -> ModelSpec:
     return ModelSpec(None, preprocessing, features.vectorizer, features.sublinear_tf, features.max_features,
                      classifier, float(intercept))
@@ -231,8 +259,8 @@ def _fitted(features: Features, classifier: str, preprocessing: str, fit: solver
     return LinearModel(_spec(features, classifier, fit.intercept, preprocessing), _terms_table(features, coef))
 
 
-def _fit_iterative(features: Features, id_col: str, classifier: str, preprocessing: str) -> LinearModel:
-    fit = solver.minimize(solver_rows(features, id_col), features.n_features, *OBJECTIVES[classifier])
+def _fit_iterative(features: Features, id_col: str, classifier: str, preprocessing: str, c: float = 1.0) -> LinearModel:
+    fit = solver.minimize(solver_rows(features, id_col), features.n_features, *OBJECTIVES[classifier], c=c)
     return _fitted(features, classifier, preprocessing, fit)
 
 
@@ -241,9 +269,9 @@ def fit_logistic_regression(features: Features, id_col: str, preprocessing: str
     return _fit_iterative(features, id_col, LOGISTIC_REGRESSION, preprocessing)
 
 
-def fit_linear_svc(features: Features, id_col: str, preprocessing: str = "basic") -> LinearModel:
-    """Linear SVM, C = 1, squared hinge loss, intercept penalized like a weight."""
-    return _fit_iterative(features, id_col, LINEAR_SVC, preprocessing)
+def fit_linear_svc(features: Features, id_col: str, preprocessing: str = "basic", c: float = 1.0) -> LinearModel:
+    """Linear SVM, squared hinge loss, intercept penalized like a weight."""
+    return _fit_iterative(features, id_col, LINEAR_SVC, preprocessing, c)
 
 
 TRAINERS: dict[str, Callable[[Features, str, str], LinearModel]] = {

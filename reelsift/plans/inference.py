@@ -17,7 +17,7 @@ from reelsift.operators import features as fx
 from reelsift.operators import labels, metrics, models, presets
 from reelsift.plans import corpus as _c
 from reelsift.plans.common import Inputs, current_rows
-from reelsift.plans.training import score_documents, store_for, write_table
+from reelsift.plans.training import cleaned_for, score_documents, store_for, write_table
 from reelsift.session import new_run_dir
 from reelsift.sources import model_store
 
@@ -72,7 +72,7 @@ def transform_unseen(spark: SparkSession, data_dir: str, model_name: str | None
     inp = Inputs(spark, data_dir)
     model = _model(inp, model_name)
     cur = current_rows(inp.incoming).select("review_id", "review")
-    cleaned = presets.apply(cur, model.spec.preprocessing, inp.production_stop, out_col="_clean", lexicon=inp.lexicon)
+    cleaned = cleaned_for(model, cur, inp.production_stop, inp.lexicon)
     doc_terms = fx.document_terms(cleaned, "_clean", "review_id")
     return models.document_weights(doc_terms, model, "review_id").select("review_id", "term", "weight")
 
@@ -206,7 +206,7 @@ def unseen_term_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     model = _model(inp, None)
     cur = current_rows(inp.incoming).where(F.col("review").isNotNull()).select("review_id", "review", "received_at")
-    cleaned = presets.apply(cur, model.spec.preprocessing, inp.production_stop, out_col="_clean", lexicon=inp.lexicon)
+    cleaned = cleaned_for(model, cur, inp.production_stop, inp.lexicon)
     doc_terms = fx.document_terms(cleaned, "_clean", "review_id")
     tf = fx.term_counts(doc_terms, "review_id")
     vocab = model.terms.select("term", F.lit(True).alias("_known"))

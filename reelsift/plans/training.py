@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.operators import dedup, features as fx, labels, models, presets, sampling
+from reelsift.operators.cleaners import Cleaner
 from reelsift.plans import corpus as corpus_sql
 from reelsift.plans.common import Inputs, current_rows
 from reelsift.session import new_run_dir
@@ -38,11 +39,13 @@ class Prepared:
 
 def prepare(reviews: DataFrame, stop, sample_size: int | None = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED,
             preset: str = presets.BASIC, lexicon=None, text_col: str = "review", label_col: str = "sentiment",
-            id_col: str = "review_id", carried: tuple[str, ...] = ()) -> Prepared:
+            id_col: str = "review_id", carried: tuple[str, ...] = (),
+            cleaner: Cleaner | None = None) -> Prepared:
     """Validate, drop repeated texts, encode labels, sample, clean.
 
     Raises when the text or label column is missing. Which rows are kept
-    never depends on the cleaning. ``carried`` names further columns to keep.
+    never depends on the cleaning. ``carried`` names further columns to keep;
+    a ``cleaner`` of the caller's own takes the place of the preset.
     """
     missing = [c for c in (text_col, label_col) if c not in reviews.columns]
     if missing:
@@ -53,7 +56,8 @@ def prepare(reviews: DataFrame, stop, sample_size: int | None = DEFAULT_SAMPLE_S
     kept = dedup.dedup_text(needed, text_col, id_col).withColumn("_label", labels.encode(F.col(label_col)))
     usable = kept.where(F.col(text_col).isNotNull() & F.col("_label").isNotNull()).select(id_col, text_col, "_label", *carried)
     sampled = sampling.exact_sample(usable, sample_size, id_col, seed)
-    cleaned = presets.apply(sampled, preset, stop, id_col, text_col, "_clean", lexicon)
+    cleaned = cleaner.apply(sampled, text_col, "_clean") if cleaner else presets.apply(
+        sampled, preset, stop, id_col, text_col, "_clean", lexicon)
     docs = cleaned.select(F.col(id_col), F.col("_clean").alias(text_col), F.col("_label").cast("int").alias(label_col), *carried)
     return Prepared(docs, dedup.training_rejects(reviews, text_col, label_col))
 
@@ -203,15 +207,22 @@ def train_linear_svc(spark: SparkSession, data_dir: str, k: int = PRODUCTION_FEA
     return _terms_with_intercept(models.fit_linear_svc(feats, "review_id"))
 
 
+def cleaned_for(model: models.LinearModel, docs: DataFrame, stop, lexicon=None, id_col: str = "review_id",
+                text_col: str = "review") -> DataFrame:
+    """docs plus ``_clean``: the text cleaned as the model's training texts were."""
+    if model.cleaner:
+        return model.cleaner.apply(docs, text_col, "_clean")
+    return presets.apply(docs, model.spec.preprocessing, stop, id_col, text_col, "_clean", lexicon)
+
+
 def score_documents(docs: DataFrame, model: models.LinearModel, stop, lexicon=None, id_col: str = "review_id",
                     text_col: str = "review") -> DataFrame:
-    """docs plus margin, score and prediction under a model (its own preset).
+    """docs plus margin, score and prediction under a model (its own cleaning).
 
     docs is read twice, for its terms and for the join of the margins, with
     the same plan below both, so Spark reuses one scan and shuffle for both.
     """
-    cleaned = presets.apply(docs.select(id_col, text_col), model.spec.preprocessing, stop, id_col, text_col,
-                            "_clean", lexicon)
+    cleaned = cleaned_for(model, docs.select(id_col, text_col), stop, lexicon, id_col, text_col)
     doc_terms = fx.document_terms(cleaned, "_clean", id_col)
     return models.score(docs, doc_terms, model, id_col, text_col)
 
@@ -326,7 +337,7 @@ def model_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         test = presets.apply(test_raw, preset, stop, out_col="_clean", lexicon=lexicon).cache()
         test_terms = fx.document_terms(test, "_clean", "review_id", english).cache()
         feats = [models.build_features(docs, "review_id", "review", "sentiment", vectorizer, extra_stop=english)
-                 for vectorizer in models.VECTORIZERS]
+                 for vectorizer in (models.COUNT, models.TFIDF)]
         docs.unpersist()
         return [(preset, f, test, test_terms) for f in feats]
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift import schemas
-from reelsift.operators import labels
+from reelsift.operators import labels, models
 from reelsift.plans import inference, training
-from reelsift.plans.common import Inputs
+from reelsift.plans.common import Inputs, current_rows
 from reelsift.session import new_run_dir
-from reelsift.sources import csv, tables
+from reelsift.sources import csv, csv_records, tables
 
 
 def _read_checked(spark: SparkSession, data_dir: str, name: str, required: tuple[str, ...]) -> DataFrame:
@@ -84,6 +84,30 @@ def predictions_sink(spark: SparkSession, data_dir: str, model_name: str | None
     return csv.read_csv(spark, path, table.schema)
 
 
+def score_with_naive_bayes(reviews: DataFrame, incoming: DataFrame, stop: list[str]) -> DataFrame:
+    """Train on the labelled reviews; (review_id, review, predictions, margin) of the current incoming ones."""
+    docs = training.prepare(reviews, stop, sample_size=None).docs
+    features = models.build_features(docs, "review_id", "review", "sentiment", models.COUNT, max_features=training.NOTEBOOK_FEATURES)
+    model = models.fit_naive_bayes(features, "review_id")
+    scored = training.score_documents(current_rows(incoming), model, stop)
+    return scored.select("review_id", "review", labels.decode(F.col("prediction")).alias("predictions"), "margin")
+
+
+def train_and_score_csv(spark: SparkSession, reviews_path: str, incoming_path: str, stop: list[str], work_dir: str) -> DataFrame:
+    """The whole project from two CSV files or folders: prepare, train, score, and write the predictions as CSV.
+
+    Columns are found by their header names. Raises when a path cannot be read, or a
+    file lacks a column that the job needs. The predictions go to ``<work_dir>/predictions``.
+    """
+    reviews = csv_records.read_records(spark, reviews_path, schemas.REVIEWS, ("review_id", "review", "sentiment"), f"{work_dir}/reviews")
+    incoming = csv_records.read_records(
+        spark, incoming_path, schemas.INCOMING_REVIEWS, ("review_id", "review", "received_at"), f"{work_dir}/incoming")
+    predictions = score_with_naive_bayes(reviews, incoming, stop)
+    path = f"{work_dir}/predictions"
+    csv.write_csv(predictions, path)
+    return csv.read_csv(spark, path, predictions.schema)
+
+
 def train_and_infer(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Prepare, train and save a version, pick the latest version, score the
     incoming reviews with it and evaluate; returns the evaluation row."""

@@ -1,7 +1,9 @@
 """Saved model versions: a catalog table and a term table per version.
 
 A store folder holds ``catalog/`` (one row per version, the model-catalog
-schema) and ``terms/model_name=<version>/`` (term, idf, coef). A store can be
+schema), ``terms/model_name=<version>/`` (term, idf, coef) and, for models with a
+cleaner of the caller's own, ``cleaners/model_name=<version>/``. The catalog row is written last, so
+a save that breaks off leaves the catalog as it was. A store can be
 layered over existing catalog and term tables, so versions saved earlier
 elsewhere stay visible.
 
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift import schemas
+from reelsift.operators.cleaners import CUSTOM, SAVED_SCHEMA, Cleaner
 from reelsift.operators.models import LinearModel, ModelSpec
 
 VERSION_FORMAT = "%d.%m.%Y_%H.%M"
@@ -105,7 +108,15 @@ class ModelStore:
             raise ValueError(f"model version {model_name!r} has no saved terms")
         spec = ModelSpec(r.model_name, r.preprocessing, r.vectorizer, bool(r.sublinear_tf), r.max_features,
                          r.classifier, float(r.intercept))
-        return LinearModel(spec, terms)
+        return LinearModel(spec, terms, self._cleaner(spec))
+
+    def _cleaner(self, spec: ModelSpec) -> Cleaner | None:
+        if spec.preprocessing != CUSTOM:
+            return None
+        path = f"{self.root}/cleaners/model_name={spec.model_name}"
+        if not exists(self.spark, path):
+            raise ValueError(f"model version {spec.model_name!r} has lost its cleaner")
+        return Cleaner.restored(*self.spark.read.schema(SAVED_SCHEMA).parquet(path).first())
 
     # ------------------------------------------------------------ writing
     def next_version(self, now: dt.datetime | None = None) -> str:
@@ -123,6 +134,9 @@ class ModelStore:
             raise ValueError(f"model version {name!r} already exists")
         spec = model.spec
         model.terms.select("term", "idf", "coef").write.mode("error").parquet(f"{self.root}/terms/model_name={name}")
+        if model.cleaner:
+            self.spark.createDataFrame([model.cleaner.saved()], SAVED_SCHEMA).coalesce(1).write.parquet(
+                f"{self.root}/cleaners/model_name={name}")
         saved_at = dt.datetime.now().replace(microsecond=0)
         row = [(name, spec.preprocessing, spec.vectorizer, bool(spec.sublinear_tf), spec.max_features,
                 spec.classifier, float(spec.intercept), saved_at)]
@@ -131,6 +145,20 @@ class ModelStore:
         return model.named(name)
 
 
+    def newest(self) -> str | None:
+        """The name that ``resolve`` picks, or None where no version can be used."""
+        try:
+            return self.resolve()[0]
+        except ValueError:
+            return None
+
+    def promote(self, model: LinearModel, over: str | None) -> LinearModel:
+        """Save the model as the newest version, unless the version it was compared with is no longer the newest."""
+        if self.newest() != over:
+            raise RuntimeError(f"the newest version is no longer {over!r}; compare again")
+        return self.save(model, self.next_version())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
