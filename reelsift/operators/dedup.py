@@ -3,7 +3,8 @@
 Groups are formed with ``groupBy(...).agg(min(struct(...)))`` rather than a
 ranking window: the aggregate is combined map-side, so a text repeated in a
 third of all rows shrinks to one row per task before the shuffle instead of
-landing whole in one window partition.
+landing whole in one window partition. Texts are grouped by their SHA-256
+digests, so that no sort compares whole texts.
 """
 
 from __future__ import annotations
@@ -20,21 +21,27 @@ def distinct_by_id(df: DataFrame, id_col: str = "review_id") -> DataFrame:
     return df.dropDuplicates([id_col])
 
 
+def text_key(text: Column) -> Column:
+    """32 bytes that stand for a text; null for null."""
+    return F.unhex(F.sha2(text.cast("binary"), 256))
+
+
 def dedup_text(df: DataFrame, text_col: str = "review", id_col: str = "review_id") -> DataFrame:
     """Keep the lowest-id row of every exact text value (null is one value).
 
     Adds ``copies``: rows in the group, copies of a row included.
     """
     others = [c for c in df.columns if c not in (id_col, text_col)]
-    kept = F.min(F.struct(F.col(id_col), *[F.col(c) for c in others])).alias("_kept")
-    grouped = df.groupBy(text_col).agg(kept, F.count(F.lit(1)).alias("copies"))
-    return grouped.select(
-        F.col(f"_kept.{id_col}").alias(id_col),
-        *[F.col(f"_kept.{c}").alias(c) for c in others[:1]],
-        F.col(text_col),
-        *[F.col(f"_kept.{c}").alias(c) for c in others[1:]],
-        "copies",
-    )
+    kept = F.min(F.struct(*[F.col(c) for c in (id_col, *others, text_col)])).alias("_kept")
+    grouped = df.groupBy(text_key(F.col(text_col)).alias("_key")).agg(kept, F.count(F.lit(1)).alias("copies"))
+    return grouped.select(*[F.col(f"_kept.{c}").alias(c) for c in (id_col, *others[:1], text_col, *others[1:])], "copies")
+
+
+def text_groups(df: DataFrame, text_col: str, id_col: str, label_col: str) -> DataFrame:
+    """(id, label, key, copies) of the row that ``dedup_text`` keeps of each text, without the texts."""
+    rows = df.select(id_col, label_col, text_key(F.col(text_col)).alias("key"))
+    grouped = rows.groupBy("key").agg(F.min(F.struct(id_col, label_col)).alias("_kept"), F.count(F.lit(1)).alias("copies"))
+    return grouped.select(f"_kept.{id_col}", f"_kept.{label_col}", "key", "copies")
 
 
 def label_conflicts(df: DataFrame, text_col: str = "review", id_col: str = "review_id",
@@ -74,19 +81,18 @@ def duplicates_after_cleaning(df: DataFrame, cleaned: Column, text_col: str = "r
     )
 
 
-def training_rejects(df: DataFrame, text_col: str = "review", sentiment_col: str = "sentiment") -> DataFrame:
-    """Rows the training preparation drops, by the first reason that applies.
+def training_rejects(groups: DataFrame, sentiment_col: str = "sentiment") -> DataFrame:
+    """Rows that the training preparation drops, by the first reason that applies, from ``text_groups``.
 
     Every text group keeps one row; the rest are repeated_text. The kept row
     of the null-text group is null_text, and a kept row whose label does not
     encode is unknown_label.
     """
-    groups = dedup_text(df, text_col)
     code = labels.encode(F.col(sentiment_col))
     totals = groups.agg(
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_text"),
-        F.count_if(F.col(text_col).isNull()).alias("null_text"),
-        F.count_if(F.col(text_col).isNotNull() & code.isNull()).alias("unknown_label"),
+        F.count_if(F.col("key").isNull()).alias("null_text"),
+        F.count_if(F.col("key").isNotNull() & code.isNull()).alias("unknown_label"),
     )
     return totals.select(
         F.explode(

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsift.functions import hashing
@@ -62,14 +62,13 @@ def term_statistics(tf: DataFrame, n_docs: int) -> DataFrame:
 def fit_vocabulary(tf: DataFrame, n_docs: int, k: int | None = None) -> DataFrame:
     """(term, idx, total_count, df, idf), kept by total count, indexed by term.
 
-    With a cap k the top-k is taken map-side per task and merged (at most k
-    rows per task move), and the index is assigned over those k rows. Without
+    With a cap k only the k terms kept ever meet in one task, to be indexed. Without
     a cap the index comes from a range-partitioned sort (``index_terms``), so
     no single task ever holds the whole vocabulary.
     """
     stats = term_statistics(tf, n_docs)
     if k is not None:
-        kept = stats.orderBy(F.desc("total_count"), F.asc("term")).limit(k)
+        kept = most_frequent(stats, k)
         order = Window.orderBy("term")
         return kept.select(
             "term", (F.row_number().over(order) - 1).cast("int").alias("idx"), "total_count", "df", "idf"
@@ -77,6 +76,38 @@ def fit_vocabulary(tf: DataFrame, n_docs: int, k: int | None = None) -> DataFram
     return index_terms(stats)
 
 
+def most_frequent(stats: DataFrame, k: int) -> DataFrame:
+    """The k terms of greatest ``total_count``, ties going to the first in code-point order.
+
+    The count at place k is read off two histograms, first of steps of about 4%, then of the
+    counts within one step. Terms above it are kept by a filter; only terms with
+    just that count are ranked, and those by a distributed sort.
+    """
+    shared_dir(stats.sparkSession)
+    stats = stats.checkpoint(eager=True)
+    step = F.floor(F.log2("total_count") * 16)
+    edge, above = _place(stats, step, k)
+    if edge is None:
+        return stats
+    count, more = _place(stats.where(step == edge), F.col("total_count"), k - above)
+    if count is None:  # the step ends just at place k
+        return stats.where(step >= edge)
+    ties = index_terms(stats.where(F.col("total_count") == count)).where(F.col("idx") < k - above - more)
+    return stats.where(F.col("total_count") > count).unionByName(ties.drop("idx"))
+
+
+def _place(rows: DataFrame, key: Column, k: int) -> tuple[int | None, int]:
+    """The key of the k-th row from the greatest key down and the number of rows above that key; no key if there are k rows at most."""
+    above = 0
+    histogram = sorted(((r["key"], r["count"]) for r in rows.groupBy(key.alias("key")).count().collect()), reverse=True)
+    if sum(n for _, n in histogram) <= k:
+        return None, 0
+    for value, n in histogram:
+        if above + n >= k:
+            return value, above
+        above += n
+
+
 def index_terms(stats: DataFrame, partitions: int | None = None) -> DataFrame:
     """Adds idx, the 0-based rank of term in code-point order, distributed.
 

@@ -230,7 +230,7 @@ DUPLICATE_AFTER_CLEANING_SQL = (
 
 
 def training_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup.training_rejects(Inputs(spark, data_dir).reviews)
+    return dedup.training_rejects(dedup.text_groups(Inputs(spark, data_dir).reviews, "review", "review_id", "sentiment"))
 
 
 TRAINING_REJECTS_SQL = (

@@ -26,6 +26,8 @@ DEFAULT_SAMPLE_SIZE = 32000
 DEFAULT_SEED = 42
 DEFAULT_TEST_SIZE = 0.2
 PRODUCTION_FEATURES = 50000
+# A sample of up to this many rows, some 50 bytes each, is sent to all tasks, so that only its texts are shuffled.
+BROADCAST_SAMPLE_ROWS = 200_000
 NOTEBOOK_FEATURES = 5000
 # The comparison reports accuracies, not weights, so its fits stop at this share of their first gradient.
 GRID_TOLERANCE = 1e-4
@@ -51,15 +53,19 @@ def prepare(reviews: DataFrame, stop, sample_size: int | None = DEFAULT_SAMPLE_S
     if missing:
         raise ValueError(f"training input lacks column(s) {missing}")
     presets.check(preset)
-    # Only the columns in use reach the dedup shuffle.
-    needed = reviews.select(id_col, text_col, label_col, *carried)
-    kept = dedup.dedup_text(needed, text_col, id_col).withColumn("_label", labels.encode(F.col(label_col)))
-    usable = kept.where(F.col(text_col).isNotNull() & F.col("_label").isNotNull()).select(id_col, text_col, "_label", *carried)
-    sampled = sampling.exact_sample(usable, sample_size, id_col, seed)
+    # Everything is decided on a narrow table without texts, made once; the chosen rows' texts are fetched last.
+    work = new_run_dir(reviews.sparkSession, "text-groups")
+    groups = write_table(dedup.text_groups(reviews, text_col, id_col, label_col), work)
+    usable = groups.withColumn("_label", labels.encode(F.col(label_col))).where("key IS NOT NULL AND _label IS NOT NULL")
+    chosen = sampling.exact_sample(usable.select(id_col, "key", "_label"), sample_size, id_col, seed)
+    if sample_size and 0 < sample_size <= BROADCAST_SAMPLE_ROWS:
+        chosen = F.broadcast(chosen)
+    texts = reviews.select(id_col, text_col, *carried).withColumn("key", dedup.text_key(F.col(text_col)))
+    sampled = texts.join(chosen, [id_col, "key"]).drop("key").dropDuplicates([id_col])
     cleaned = cleaner.apply(sampled, text_col, "_clean") if cleaner else presets.apply(
         sampled, preset, stop, id_col, text_col, "_clean", lexicon)
     docs = cleaned.select(F.col(id_col), F.col("_clean").alias(text_col), F.col("_label").cast("int").alias(label_col), *carried)
-    return Prepared(docs, dedup.training_rejects(reviews, text_col, label_col))
+    return Prepared(docs, dedup.training_rejects(groups, label_col))
 
 
 def prepared_docs(inp: Inputs, sample_size: int | None = None, preset: str = presets.BASIC) -> DataFrame:
