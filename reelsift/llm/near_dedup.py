@@ -101,7 +101,11 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _indexed(classes: DataFrame) -> DataFrame:
-    """(key, id, signature): each class under all its chunk keys."""
+    """(key, id, signature): each class under all its chunk keys.
+
+    Only the low byte of each place goes along. Signatures can look closer by it, never
+    farther, so no pair is lost, and half as much is shuffled; full sets are compared later anyway.
+    """
 
     def index(batches):
         for batch in batches:
@@ -115,7 +119,8 @@ def _indexed(classes: DataFrame) -> DataFrame:
                         key = text_bytes.mix(key * np.uint64(1 << BITS) + rows[:, p])
                     keys.append(key.view(np.int64))
                 which = pa.array(np.tile(np.arange(len(rows)), len(keys)))
-                yield pa.record_batch({"key": pa.array(np.concatenate(keys)), "id": ids.take(which), "signature": packed.take(which)})
+                low = pa.array([row.tobytes() for row in rows.astype(np.uint8)], pa.binary())
+                yield pa.record_batch({"key": pa.array(np.concatenate(keys)), "id": ids.take(which), "signature": low.take(which)})
 
     return classes.select("id", "signature").mapInArrow(index, "key long, id long, signature binary")
 
@@ -146,7 +151,7 @@ def _close_signatures(indexed: DataFrame) -> DataFrame:
         def linked(table):
             keys = np.stack([table[c].to_numpy() for c in ("key", "_lo", "_hi")])
             ids = table["id"].to_numpy()
-            rows = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, PLACES)
+            rows = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, PLACES)
             cuts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(0)))
             sizes = np.diff(np.append(cuts, len(ids)))
             two = cuts[sizes == 2]  # most buckets
