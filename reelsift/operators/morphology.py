@@ -9,13 +9,20 @@ from their measured size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions import porter
 from reelsift.functions import text as tx
+from reelsift.session import new_run_dir
+
+BLOCK_TEXTS = 2000  # texts that share one list of words
 
 NOUN, VERB, ADJECTIVE, ADVERB = "n", "v", "a", "r"
 DEFAULT_TAG = "NN"
@@ -106,39 +113,46 @@ def lemmatize_as(words: DataFrame, lexicon: Lexicon, pos: str = NOUN, word_col:
 # ------------------------------------------------------------ document level
 
 
-def token_occurrences(docs: DataFrame, id_col: str, tokens: Column) -> DataFrame:
-    """(id, i, word): every token with its position."""
-    return docs.select(F.col(id_col), F.posexplode(tokens).alias("i", "word"))
-
+def replace_words(docs: DataFrame, text_col: str, tokens: Column, values: Callable[[DataFrame], DataFrame], out_col: str) -> DataFrame:
+    """docs plus ``out_col``: each text's tokens replaced by their word's value, joined by blanks.
 
-def regroup(docs: DataFrame, mapped: DataFrame, id_col: str, text_col: str, value_col: str,
-            out_col: str) -> DataFrame:
-    """Joins per-token values back into one text per document, in position order.
-
-    Documents with no tokens get '' and null texts stay null.
+    ``values`` maps a table of distinct words to (word, value). Texts are cut into
+    blocks, and each block gets the values of its own distinct words, so a word in
+    every text is sent once a block and not once an occurrence. A text without
+    tokens gives '' and a null text null.
     """
-    joined = mapped.groupBy(id_col).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("i"), F.col(value_col).alias("v")))).alias("_t"))
-    texts = joined.select(id_col, F.array_join(F.transform("_t", lambda s: s["v"]), " ").alias("_joined"))
-    out = docs.join(texts, id_col, "left")
-    return out.withColumn(
-        out_col, F.when(F.col(text_col).isNull(), F.lit(None).cast("string")).otherwise(F.coalesce("_joined", F.lit("")))
-    ).drop("_joined")
-
-
-def clean_stem(docs: DataFrame, id_col: str, text_col: str, stop, out_col: str = "text") -> DataFrame:
+    kept = [F.col(c) for c in docs.columns if c != out_col]
+    found = F.when(F.col(text_col).isNotNull(), F.coalesce(tokens, F.array().cast("array<string>")))
+    path = new_run_dir(docs.sparkSession, "tokens")
+    # The blocks follow the order of rows, which only a written table keeps.
+    docs.select(*kept, found.alias("_tokens"), F.expr(f"monotonically_increasing_id() div {BLOCK_TEXTS}").alias("_block")).write.parquet(path)
+    blocks = docs.sparkSession.read.parquet(path)
+    words = blocks.select("_block", F.explode("_tokens").alias("word")).distinct()
+    listed = words.join(values(words.select("word").distinct()), "word").select(F.col("_block").alias("_of"), "word", "value")
+
+    def fill(texts: pa.Table, known: pa.Table) -> pa.Table:
+        lists = texts["_tokens"].combine_chunks()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        new = pa.nulls(0, pa.string())
+        if known.num_rows:
+            new = known["value"].combine_chunks().take(pc.index_in(lists.flatten(), known["word"].combine_chunks()))
+        replaced = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), new, mask=pc.is_null(lists))
+        return texts.drop_columns(["_tokens", "_block"]).append_column(out_col, pc.binary_join(replaced, " "))
+
+    schema = blocks.drop("_tokens", "_block").schema.add(out_col, "string")
+    return blocks.groupBy("_block").cogroup(listed.groupBy("_of")).applyInArrow(fill, schema)
+
+
+def clean_stem(docs: DataFrame, text_col: str, stop, out_col: str = "text") -> DataFrame:
     """Preset ``stem``: basic cleaning, then the Porter stem of each token."""
-    occ = token_occurrences(docs, id_col, tx.clean_basic_tokens(F.col(text_col), stop))
-    mapping = stems(occ.select("word").distinct())
-    mapped = occ.join(mapping, "word")
-    return regroup(docs, mapped, id_col, text_col, "stem", out_col)
+    return replace_words(docs, text_col, tx.clean_basic_tokens(F.col(text_col), stop),
+                         lambda words: stems(words).withColumnRenamed("stem", "value"), out_col)
 
 
-def clean_lemma(docs: DataFrame, id_col: str, text_col: str, stop, lexicon: Lexicon,
-                out_col: str = "text") -> DataFrame:
+def clean_lemma(docs: DataFrame, text_col: str, stop, lexicon: Lexicon, out_col: str = "text") -> DataFrame:
     """Preset ``lemma``: basic cleaning, tag each token, lemmatize by its tag."""
-    occ = token_occurrences(docs, id_col, tx.clean_basic_tokens(F.col(text_col), stop))
-    tagged = pos_tags(occ.select("word").distinct(), lexicon.tags)
-    mapping = lemmatize(tagged.select("word", "pos"), lexicon)
-    mapped = occ.join(mapping, "word")
-    return regroup(docs, mapped, id_col, text_col, "lemma", out_col)
+
+    def lemmas(words: DataFrame) -> DataFrame:
+        return lemmatize(pos_tags(words, lexicon.tags), lexicon).select("word", F.col("lemma").alias("value"))
+
+    return replace_words(docs, text_col, tx.clean_basic_tokens(F.col(text_col), stop), lemmas, out_col)

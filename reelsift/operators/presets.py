@@ -36,10 +36,10 @@ def apply(docs: DataFrame, preset: str, stop: Iterable[str], id_col: str = "revi
     if preset in tx.EXPRESSION_PRESETS:
         return docs.withColumn(out_col, tx.EXPRESSION_PRESETS[preset](F.col(text_col), stop))
     if preset == STEM:
-        return morphology.clean_stem(docs, id_col, text_col, stop, out_col)
+        return morphology.clean_stem(docs, text_col, stop, out_col)
     if lexicon is None:
         raise ValueError("the lemma preset needs a lexicon (lemmas, exceptions, tags)")
-    return morphology.clean_lemma(docs, id_col, text_col, stop, lexicon, out_col)
+    return morphology.clean_lemma(docs, text_col, stop, lexicon, out_col)
 
 
 def custom(docs: DataFrame, cleaner: Callable[[Column], Column] | Callable[[str], str], text_col: str = "review",

@@ -41,12 +41,18 @@ def test_tags(spark, lexicon):
         ("ran", "VBD", "v"), ("worse", "JJR", "a"), ("zorbs", "NN", "n")}
 
 
-def test_cleaned_texts(spark, lexicon):
-    docs = spark.createDataFrame([(1, "Dogs ran, DOGS ran worse"), (2, ""), (3, None)], "id long, review string")
-    stems = morphology.clean_stem(docs, "id", "review", ["worse"]).select("id", "text").collect()
-    lemmas = morphology.clean_lemma(docs, "id", "review", [], lexicon).select("id", "text").collect()
-    assert dict(map(tuple, stems)) == {1: "dog ran dog ran", 2: "", 3: None}
-    assert dict(map(tuple, lemmas)) == {1: "dog run dog run bad", 2: "", 3: None}
+@pytest.mark.parametrize("block", [1, 2000])
+def test_cleaned_texts(spark, lexicon, monkeypatch, block):
+    monkeypatch.setattr(morphology, "BLOCK_TEXTS", block)
+    rows = [(1, "Dogs ran, DOGS ran worse"), (2, ""), (3, None), (3, None), (4, "wolves"), (4, "geese"), (None, "dogs " * 50_000)]
+    docs = spark.createDataFrame(rows, "id long, review string").selectExpr("*", "7 as word", "8 as value").repartition(3)
+    stems = [(r.id, r.text) for r in morphology.clean_stem(docs, "review", ["worse"]).collect()]
+    lemmas = [(r.id, r.text) for r in morphology.clean_lemma(docs, "review", [], lexicon).collect()]
+    long = (None, " ".join(["dog"] * 50_000))
+    assert sorted(stems, key=str) == sorted([(1, "dog ran dog ran"), (2, ""), (3, None), (3, None), (4, "wolv"), (4, "gees"), long], key=str)
+    assert sorted(lemmas, key=str) == sorted([(1, "dog run dog run bad"), (2, ""), (3, None), (3, None), (4, "wolf"), (4, "goose"), long], key=str)
+    assert morphology.clean_stem(docs.where("id in (2, 3)"), "review", []).count() == 3
+    assert morphology.clean_lemma(docs.where("false"), "review", [], lexicon).collect() == []
 
 
 def test_hash_has_the_published_values():
