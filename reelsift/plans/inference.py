@@ -9,6 +9,8 @@ cap and joined by broadcast.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -222,49 +224,58 @@ def unseen_term_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("unseen_share", F.coalesce(F.try_divide(F.col("unseen").cast("double"), F.col("occurrences")), F.lit(0.0)))
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved version with terms, scored on the labelled incoming reviews
-    in one pass and ranked by accuracy.
+def version_predictions(inp: Inputs, docs: DataFrame) -> DataFrame:
+    """(model_name, review_id, prediction): what every saved version with terms says of every document with a text.
 
     Documents are cleaned once per preset in use, their term counts joined to
     the term tables of all versions at once (each row carries its version's
-    vectorizer settings), and margins aggregated per (version, review).
+    vectorizer settings), and margins aggregated per (version, review). Versions
+    with hashed features or their own cleaner share nothing and are scored one by one.
     """
-    inp = Inputs(spark, data_dir)
-    catalog = inp.table("model_catalog")
+    docs = docs.select("review_id", "review").where("review is not null").cache()
     terms = inp.table("model_terms").dropDuplicates(["model_name", "term"])
-    versions = catalog.join(terms.select("model_name").distinct(), "model_name", "left_semi").collect()
-    if not versions:
-        return spark.createDataFrame([], "rank int, model_name string, n long, accuracy double, precision double, "
-                                         "recall double, f1 double")
-    cur = current_rows(inp.incoming).withColumn("actual", labels.encode(F.col("sentiment"))).select(
-        "review_id", "review", "actual").cache()
-    meta = catalog.select("model_name", "preprocessing", "vectorizer", "sublinear_tf", "intercept")
-    model_terms = terms.join(meta, "model_name")
-    tf_parts = []
-    for preset in sorted({v.preprocessing for v in versions}):
-        cleaned = presets.apply(cur.select("review_id", "review"), preset, inp.production_stop, out_col="_clean",
-                                lexicon=inp.lexicon)
+    catalog = inp.table("model_catalog").dropDuplicates(["model_name"])
+    versions = catalog.join(terms.select("model_name").distinct(), "model_name", "left_semi").collect()  # one small row a version
+    shared = [v for v in versions if v.preprocessing in presets.PRESETS and v.vectorizer != models.HASHING]
+    store = store_for(inp, new_run_dir(inp.spark, "models"))
+    parts = [
+        score_documents(docs, store.load(v.model_name), inp.production_stop, inp.lexicon).select(
+            F.lit(v.model_name).alias("model_name"), "review_id", "prediction")
+        for v in versions if v not in shared]
+    if shared:
+        parts.append(_shared_predictions(inp, docs, terms, catalog, shared))
+    return reduce(DataFrame.unionByName, parts, inp.spark.createDataFrame([], "model_name string, review_id long, prediction int"))
+
+
+def _shared_predictions(inp: Inputs, docs: DataFrame, terms: DataFrame, catalog: DataFrame, versions: list) -> DataFrame:
+    def counted(preset: str) -> DataFrame:
+        cleaned = presets.apply(docs, preset, inp.production_stop, out_col="_clean", lexicon=inp.lexicon)
         tf = fx.term_counts(fx.document_terms(cleaned, "_clean", "review_id"), "review_id")
-        tf_parts.append(tf.withColumn("preprocessing", F.lit(preset)))
-    tf_all = tf_parts[0]
-    for p in tf_parts[1:]:
-        tf_all = tf_all.unionByName(p)
-    j = tf_all.join(model_terms, ["term", "preprocessing"])
+        return tf.withColumn("preprocessing", F.lit(preset))
+
+    tf = reduce(DataFrame.unionByName, [counted(p) for p in sorted({v.preprocessing for v in versions})])
+    names = [v.model_name for v in versions]
+    settings = catalog.where(F.col("model_name").isin(names)).select("model_name", "preprocessing", "vectorizer", "sublinear_tf")
+    j = tf.join(terms.join(settings, "model_name"), ["term", "preprocessing"])
     is_count = F.col("vectorizer") == models.COUNT
     tfw = F.when(F.col("sublinear_tf"), F.lit(1.0) + F.log(F.col("tf"))).otherwise(F.col("tf").cast("double"))
     w = F.when(is_count, F.col("tf").cast("double")).otherwise(tfw * F.col("idf"))
     agg = j.groupBy("model_name", "review_id").agg(
         F.sum(w * F.col("coef")).alias("dot"), F.sum(w * w).alias("ss"), F.first(is_count).alias("is_count"))
     margin_part = F.when(F.col("is_count"), F.col("dot")).otherwise(F.col("dot") / F.sqrt("ss"))
-    names = [v.model_name for v in versions]
     intercepts = F.create_map(*[F.lit(x) for v in versions for x in (v.model_name, float(v.intercept))])
-    docs = cur.where(F.col("review").isNotNull() & F.col("actual").isNotNull()).select(
-        "review_id", "actual", F.explode(F.array(*[F.lit(n) for n in names])).alias("model_name"))
-    scored = docs.join(agg.select("model_name", "review_id", margin_part.alias("m")), ["model_name", "review_id"], "left")
-    scored = scored.withColumn("margin", F.element_at(intercepts, F.col("model_name")) + F.coalesce("m", F.lit(0.0)))
-    scored = scored.withColumn("predicted", (F.col("margin") > 0).cast("int"))
-    a, p = F.col("actual"), F.col("predicted")
+    every = docs.select("review_id", F.explode(F.array(*[F.lit(n) for n in names])).alias("model_name"))
+    margin = F.element_at(intercepts, F.col("model_name")) + F.coalesce("m", F.lit(0.0))
+    return every.join(agg.select("model_name", "review_id", margin_part.alias("m")), ["model_name", "review_id"], "left").select(
+        "model_name", "review_id", (margin > 0).cast("int").alias("prediction"))
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved version with terms, scored on the labelled incoming reviews and ranked by accuracy."""
+    inp = Inputs(spark, data_dir)
+    labelled = current_rows(inp.incoming).withColumn("actual", labels.encode(F.col("sentiment"))).where("actual is not null")
+    scored = version_predictions(inp, labelled).join(labelled.select("review_id", "actual"), "review_id")
+    a, p = F.col("actual"), F.col("prediction")
     counts = scored.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("n"), F.count_if((a == 1) & (p == 1)).alias("tp"),
         F.count_if((a == 0) & (p == 1)).alias("fp"), F.count_if((a == 1) & (p == 0)).alias("fn"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,25 +57,16 @@ def model_drift(spark: SparkSession, data_dir: str, from_time: dt.datetime | Non
         rows = rows.where(F.col("received_at") >= F.lit(from_time.isoformat()).cast("timestamp_ntz"))
     if to_time is not None:
         rows = rows.where(F.col("received_at") < F.lit(to_time.isoformat()).cast("timestamp_ntz"))
-    rows = rows.select("review_id", "review")
     names = store.catalog().join(store.terms(), "model_name", "left_semi").select("model_name").distinct()
-    try:
-        in_use = store.resolve()[0]
-    except ValueError:
-        in_use = None
-
-    def predicted(name: str) -> DataFrame:
-        scored = score_documents(rows, store.load(name), inp.production_stop, inp.lexicon)
-        return scored.select("review_id", F.lit(name).alias("model_name"), "prediction")
-
-    versions = [predicted(r.model_name) for r in names.collect()]  # one small row a version
-    none = spark.createDataFrame([], "review_id long, model_name string, prediction int")
-    every = reduce(DataFrame.unionByName, versions, none)
+    in_use = store.newest()
+    every = inference.version_predictions(inp, rows)
     if in_use is None:
         differs = F.lit(None).cast("long")
     else:
-        every = every.join(predicted(in_use).select("review_id", F.col("prediction").alias("_used")), "review_id")
-        differs = F.count_if(F.col("prediction") != F.col("_used"))
+        # A review has one row a version, so the windows stay small.
+        used = F.max(F.when(F.col("model_name") == in_use, F.col("prediction"))).over(Window.partitionBy("review_id"))
+        every = every.withColumn("used", used)
+        differs = F.count_if(F.col("prediction") != F.col("used"))
     counts = every.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("prediction") == 1).alias("predicted_positive"), differs.alias("changed"))
     # Versions stay in the report when the window is empty.
