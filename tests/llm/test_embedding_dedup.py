@@ -34,10 +34,26 @@ def test_finds_the_links_of_brute_force(spark, monkeypatch, limit):
     assert np.mean([got[i].component == g for i, g in zip(ids, group)]) >= 0.99
 
 
+def test_vectors_of_every_length_are_compared_with_their_like(spark, monkeypatch):
+    monkeypatch.setattr(ed, "LEAF_VECTORS", 100)
+    rng = np.random.default_rng(6)
+    rows, expected, start = [], {}, 0
+    for size, n in ((16, 900), (24, 500), (3, 40)):
+        x = rng.normal(size=(n // 2, size))
+        x = np.concatenate([x, x + rng.normal(size=x.shape) * 0.1])
+        ids = start + rng.permutation(n)
+        rows += [(int(i), v.tolist()) for i, v in zip(ids, x)]
+        expected |= {int(i): (int(k), int(g)) for i, k, g in zip(ids, *brute_force(x, ids))}
+        start += n
+    got = {r.id: (r.n_links, r.component) for r in ed.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)).collect()}
+    assert sum(got[i] == e for i, e in expected.items()) >= 0.99 * len(rows)
+    assert all(got[i][0] <= k for i, (k, _) in expected.items())
+
+
 def test_odd_vectors(spark):
     rows = [(1, None), (2, [0.0, 0.0]), (3, [1.0, None]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0]), (6, [1.0, 0.0]),
-            (7, [2.0, 0.0]), (8, [1.0, 0.0]), (9, [1.0, 1.0, 1.0]), (10, []), (None, [1.0, 0.0]), (11, [-1.0, 0.0])]
+            (7, [2.0, 0.0]), (8, [1.0, 0.0]), (9, [1.0, 1.0, 1.0]), (12, [1.0, 1.0, 1.0]), (10, []), (None, [1.0, 0.0]), (11, [-1.0, 0.0])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").selectExpr("*", "1 as id", "2 as leaf")
     got = {r.id: (r.n_links, r.component) for r in ed.near_vectors(df).collect()}
-    assert got == {i: (2, 6) if i in (6, 7, 8) else (0, i) for i, _ in rows}
+    assert got == {i: (2, 6) if i in (6, 7, 8) else (1, 9) if i in (9, 12) else (0, i) for i, _ in rows}
     assert ed.near_vectors(df.where("false")).collect() == []
