@@ -22,7 +22,7 @@ FACTORS = 4
 SAMPLE_ROWS = 20_000  # labelled texts to learn from, about, drawn from all of them
 MIN_TEXTS = 5         # terms in fewer texts of the sample have no weight
 COMMON_SHARE = 0.05   # terms in this share of the sample's texts may matter in pairs, whatever they say alone
-TELLING = 3.5         # rarer terms need a count of toxic texts this many standard deviations from chance
+TELLING = 3.5         # rarer terms need a count of toxic texts this many standard deviations from chance, or a telling partner
 
 
 def terms(texts: text_bytes.Texts, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -60,16 +60,44 @@ def _chance(margin: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * margin))
 
 
+def _telling_with(text: np.ndarray, term: np.ndarray, labels: np.ndarray, known: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """The ``rare`` terms whose meeting with some ``known`` term changes how often texts with that term are toxic.
+
+    The bar follows the number of pairs looked at, so that chance alone lets through about one of them.
+    """
+    names = np.flatnonzero(rare)
+    telling = np.zeros(len(names), bool)
+    is_rare, is_known = rare[term], known[term]
+    place, owner = np.searchsorted(names, term[is_rare]), text[is_rare]
+    bounds = np.searchsorted(owner, np.arange(len(labels) + 1))
+    order = np.argsort(term[is_known], kind="stable")
+    partner, holders = term[is_known][order], text[is_known][order]
+    starts = np.flatnonzero(np.diff(partner, prepend=-1))
+    bar = np.log(max(len(starts) * len(names), 2))
+    for rows in np.split(holders, starts[1:]) if len(names) else []:
+        counts = bounds[rows + 1] - bounds[rows]
+        met = place[np.repeat(bounds[rows] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        n = np.bincount(met, minlength=len(names))
+        toxic = np.bincount(met, np.repeat(labels[rows], counts), minlength=len(names))
+        usual = (labels[rows].sum() + 0.5) / (len(rows) + 1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            unlikely = np.nan_to_num(toxic * np.log(toxic / (n * usual))) + np.nan_to_num((n - toxic) * np.log((n - toxic) / (n * (1 - usual))))
+        telling |= (n >= MIN_TEXTS) & (unlikely >= bar)
+    return names[telling]
+
+
 def train(text: np.ndarray, term: np.ndarray, labels: np.ndarray, epochs: int = 40, batch: int = 256,
           rate: float = 0.2, decay: float = 1e-4, seed: int = 1) -> Machine:
     """Fit by AdaGrad on the logistic loss; (text, term) are sorted by text."""
     rng = np.random.default_rng(seed)
-    share = np.clip(labels.mean() if len(labels) else 0.5, 1e-6, 1 - 1e-6)
+    share = np.clip(labels.mean() if len(labels) else 0, 1e-6, 1 - 1e-6)
     size = 1 << HASH_BITS
     texts = np.bincount(term, minlength=size)
     toxic = np.bincount(term, labels[text], minlength=size)
     far = np.abs(toxic - texts * share) >= TELLING * np.sqrt(texts * share * (1 - share))
-    known = (texts >= MIN_TEXTS) & (far | (texts >= COMMON_SHARE * len(labels)))
+    enough = texts >= MIN_TEXTS
+    known = enough & (far | (texts >= COMMON_SHARE * len(labels)))
+    known[_telling_with(text, term, labels, known, enough & ~known)] = True
     weights = np.zeros((size, 1 + FACTORS), np.float32)
     weights[:, 1:] = rng.normal(0, 0.01, (size, FACTORS)) * known[:, None]
     squares = np.full((size, 1 + FACTORS), 1e-6, np.float32)
@@ -119,7 +147,11 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_c
 
 
 def score(docs: DataFrame, machine: Machine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, score) for every input row: the chance of being toxic. A text without known terms has that of the sample."""
+    """(id, score) for every input row: the chance of being toxic.
+
+    A text without known terms, a null or an empty one included, has the share of toxic
+    texts in the sample; a machine without labelled texts scores all texts near 0.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def predict(batches):
