@@ -9,19 +9,22 @@ unique and passes straight through; the rest are grouped exactly.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.llm import text_bytes
 from reelsift.llm.tables import stored
+from reelsift.session import new_run_dir
 
-# The filter has about BITS_PER_ROW bits a row and at most MAX_BITS, which
-# bounds what is merged and broadcast at 64 MB. With more rows than the
-# largest filter suits, more unique digests shuffle; results do not change.
+# A filter has about BITS_PER_ROW bits a row and at most MAX_BITS, which bounds
+# what is merged and broadcast at 64 MB. More rows than one filter suits are
+# cut into ranges of digests, each with a filter of its own.
 BITS_PER_ROW = 16
 MAX_BITS = 1 << 28
 PROBES = 3
@@ -81,13 +84,34 @@ def repeated_bits(hashed: DataFrame, bits: int) -> np.ndarray:
 
     planes = hashed.select("digest").mapInArrow(fill, "once binary, again binary")
     empty = (bytes(bits // 8), bytes(bits // 8))
-    merged = planes.rdd.map(lambda r: (bytes(r[0]), bytes(r[1]))).treeAggregate(empty, _merge, _merge)
+    pairs = planes.rdd.map(lambda r: (bytes(r[0]), bytes(r[1])))
+    # Merged four at a time by the executors, so that the driver gets about four pairs.
+    levels = max(2, math.ceil(math.log(max(pairs.getNumPartitions(), 1), 4)))
+    merged = pairs.treeAggregate(empty, _merge, _merge, levels)
     return np.frombuffer(merged[1], np.uint8)
 
 
 def possibly_repeated(hashed: DataFrame) -> DataFrame:
-    """Second pass: adds ``repeated``, false only for digests that occur once."""
+    """Second pass: adds ``repeated``, false only for digests that occur once (and true for few of those).
+
+    Ranges are filtered one after another, so only one filter is in memory at a time.
+    """
     rows = hashed.count()
+    ranges = math.ceil(rows * BITS_PER_ROW / (2 * MAX_BITS))
+    if ranges <= 1:
+        return _tested(hashed, rows)[0]
+    spark, path = hashed.sparkSession, new_run_dir(hashed.sparkSession, "digest-ranges")
+    hashed.withColumn("range", F.pmod(F.xxhash64("digest"), F.lit(ranges))).write.partitionBy("range").parquet(path)
+    done = []
+    for part in range(ranges):
+        tested, plane = _tested(spark.read.schema(hashed.schema).parquet(f"{path}/range={part}"), rows // ranges)
+        done.append(new_run_dir(spark, "tested"))
+        tested.write.parquet(done[-1])
+        plane.destroy()
+    return spark.read.schema(tested.schema).parquet(*done)
+
+
+def _tested(hashed: DataFrame, rows: int) -> tuple[DataFrame, Broadcast]:
     bits = min(MAX_BITS, 1 << max(16, (rows * BITS_PER_ROW).bit_length()))
     plane = hashed.sparkSession.sparkContext.broadcast(repeated_bits(hashed, bits))
 
@@ -98,7 +122,7 @@ def possibly_repeated(hashed: DataFrame) -> DataFrame:
                                              names=[*batch.schema.names, "repeated"])
 
     kinds = ", ".join(f"{name} {kind}" for name, kind in hashed.dtypes)
-    return hashed.mapInArrow(test, f"{kinds}, repeated boolean")
+    return hashed.mapInArrow(test, f"{kinds}, repeated boolean"), plane
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

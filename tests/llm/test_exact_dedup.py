@@ -1,6 +1,7 @@
 import hashlib
 import re
 
+from reelsift.llm import exact_dedup
 from reelsift.llm.exact_dedup import exact_duplicates
 
 # Made-up rows: copies that differ in spacing, a null, an empty text and a repeated row.
@@ -37,5 +38,15 @@ def test_many_copies_across_partitions(docs):
     assert sorted((r.id, r.keep_id, r.group_size, r.digest.hex()) for r in got) == sorted(expected(rows))
 
 
+def test_ranges_give_the_same_groups_and_few_false_suspects(docs, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_BITS", 1 << 13)
+    rows = [(i, f"text {i % 2800}") for i in range(3000)]
+    df = docs(rows).repartition(5)
+    got = exact_duplicates(df).collect()
+    assert sorted((r.id, r.keep_id, r.group_size, r.digest.hex()) for r in got) == sorted(expected(rows))
+    suspects = exact_dedup.possibly_repeated(exact_dedup.digests(df, "doc_id", "text")).where("repeated").count()
+    assert 400 <= suspects < 700
+
+
 def test_empty_table(docs):
     assert exact_duplicates(docs([])).collect() == []
