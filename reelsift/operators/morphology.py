@@ -2,7 +2,7 @@
 
 A corpus has far fewer distinct words than word occurrences, so every
 per-word computation (Porter stem, tag lookup, lemma search) runs once per
-distinct word and the result is joined back to the occurrences. Lexicon
+distinct word and goes back to the texts as one word list per block of them. Lexicon
 tables are caller-supplied DataFrames; Spark picks broadcast or shuffle joins
 from their measured size.
 """
