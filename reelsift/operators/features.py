@@ -20,8 +20,6 @@ from reelsift.functions import hashing
 from reelsift.functions import text as tx
 from reelsift.session import shared_dir
 
-# A capped vocabulary up to this many terms is broadcast to the tasks.
-BROADCAST_VOCABULARY_TERMS = 1_000_000
 HASH_BUCKETS = 5000
 
 
@@ -141,22 +139,19 @@ def index_terms(stats: DataFrame, partitions: int | None = None) -> DataFrame:
     )
 
 
-def _join_vocabulary(tf: DataFrame, vocab: DataFrame, k: int | None) -> DataFrame:
-    v = vocab.select("term", "idx", "idf")
-    if k is not None and k <= BROADCAST_VOCABULARY_TERMS:
-        v = F.broadcast(v)
-    return tf.join(v, "term")
+def _join_vocabulary(tf: DataFrame, vocab: DataFrame) -> DataFrame:
+    return tf.join(vocab.select("term", "idx", "idf"), "term")
 
 
-def count_vectors(tf: DataFrame, vocab: DataFrame, id_col: str, k: int | None) -> DataFrame:
+def count_vectors(tf: DataFrame, vocab: DataFrame, id_col: str) -> DataFrame:
     """(id, term, idx, count) for vocabulary terms."""
-    return _join_vocabulary(tf, vocab, k).select(id_col, "term", "idx", F.col("tf").cast("long").alias("count"))
+    return _join_vocabulary(tf, vocab).select(id_col, "term", "idx", F.col("tf").cast("long").alias("count"))
 
 
-def tfidf_vectors(tf: DataFrame, vocab: DataFrame, id_col: str, k: int | None, sublinear: bool = False,
+def tfidf_vectors(tf: DataFrame, vocab: DataFrame, id_col: str, sublinear: bool = False,
                   with_idx: bool = False) -> DataFrame:
     """(id, term, weight): tf (or 1 + ln tf) times idf, L2-normalized per document."""
-    joined = _join_vocabulary(tf, vocab, k)
+    joined = _join_vocabulary(tf, vocab)
     tf_col = (F.lit(1.0) + F.log(F.col("tf"))) if sublinear else F.col("tf").cast("double")
     w = joined.withColumn("_w", tf_col * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(id_col)))

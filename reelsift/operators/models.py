@@ -86,8 +86,6 @@ def document_weights(doc_terms: DataFrame, model: LinearModel, id_col: str) -> D
     if spec.vectorizer == HASHING:
         return _hashed_weights(doc_terms, model, id_col)
     terms = model.terms.select("term", "idf", "coef")
-    if spec.max_features is not None and spec.max_features <= fx.BROADCAST_VOCABULARY_TERMS:
-        terms = F.broadcast(terms)
     tf = fx.term_counts(doc_terms, id_col).join(terms, "term")
     if spec.vectorizer == COUNT:
         return tf.select(id_col, "term", F.col("tf").cast("double").alias("weight"), "coef")
@@ -115,8 +113,6 @@ def margins(doc_terms: DataFrame, model: LinearModel, id_col: str) -> DataFrame:
         return _hashed_weights(doc_terms, model, id_col).groupBy(id_col).agg(
             (F.lit(spec.intercept) + F.sum(F.col("weight") * F.col("coef"))).alias("margin"))
     terms = model.terms.select("term", "idf", "coef")
-    if spec.max_features is not None and spec.max_features <= fx.BROADCAST_VOCABULARY_TERMS:
-        terms = F.broadcast(terms)
     tf = fx.term_counts(doc_terms, id_col).join(terms, "term")
     if spec.vectorizer == COUNT:
         dot = F.sum(F.col("tf") * F.col("coef"))
@@ -184,10 +180,10 @@ def build_features(docs: DataFrame, id_col: str, text_col: str, label_col: str,
     vocab = fx.fit_vocabulary(tf, n_docs, max_features).cache()
     n_features = vocab.count()
     if vectorizer == COUNT:
-        values = fx.count_vectors(tf, vocab, id_col, max_features).select(
+        values = fx.count_vectors(tf, vocab, id_col).select(
             id_col, "term", "idx", F.col("count").cast("double").alias("value"))
     else:
-        values = fx.tfidf_vectors(tf, vocab, id_col, max_features, sublinear_tf, with_idx=True).select(
+        values = fx.tfidf_vectors(tf, vocab, id_col, sublinear_tf, with_idx=True).select(
             id_col, "term", "idx", F.col("weight").alias("value"))
     labels = docs.select(id_col, F.col(label_col).cast("int").alias("label"))
     return Features(labels, values, vocab, n_features, vectorizer, sublinear_tf, max_features, (docs, tf, vocab))

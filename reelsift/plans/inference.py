@@ -3,8 +3,8 @@
 The feed is reduced to its current rows (latest arrival per review_id) with
 one map-side-combined aggregate keyed by review_id; every later per-review
 step (term counts, norms, margins, the join back of featureless reviews)
-reuses that partitioning. Model term tables are bounded by their catalog
-cap and joined by broadcast.
+reuses that partitioning. Spark picks the join with a model's terms from
+their measured size.
 """
 
 from __future__ import annotations
@@ -212,8 +212,6 @@ def unseen_term_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     doc_terms = fx.document_terms(cleaned, "_clean", "review_id")
     tf = fx.term_counts(doc_terms, "review_id")
     vocab = model.terms.select("term", F.lit(True).alias("_known"))
-    if model.spec.max_features is not None and model.spec.max_features <= fx.BROADCAST_VOCABULARY_TERMS:
-        vocab = F.broadcast(vocab)
     per_review = tf.join(vocab, "term", "left").groupBy("review_id").agg(
         F.sum("tf").alias("occ"), F.sum(F.when(F.col("_known").isNull(), F.col("tf")).otherwise(0)).alias("unseen"))
     days = cleaned.select("review_id", F.to_date("received_at").alias("day")).join(per_review, "review_id", "left")

@@ -112,31 +112,31 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_vectors(spark: SparkSession, data_dir: str, k: int = NOTEBOOK_FEATURES) -> DataFrame:
     tf, n = _tf(Inputs(spark, data_dir))
     tf = tf.cache()
-    return fx.count_vectors(tf, fx.fit_vocabulary(tf, n, k), "review_id", k)
+    return fx.count_vectors(tf, fx.fit_vocabulary(tf, n, k), "review_id")
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str, k: int = NOTEBOOK_FEATURES) -> DataFrame:
     tf, n = _tf(Inputs(spark, data_dir))
     tf = tf.cache()
-    return fx.tfidf_vectors(tf, fx.fit_vocabulary(tf, n, k), "review_id", k)
+    return fx.tfidf_vectors(tf, fx.fit_vocabulary(tf, n, k), "review_id")
 
 
 def tfidf_sublinear(spark: SparkSession, data_dir: str, k: int = PRODUCTION_FEATURES) -> DataFrame:
     tf, n = _tf(Inputs(spark, data_dir))
     tf = tf.cache()
-    return fx.tfidf_vectors(tf, fx.fit_vocabulary(tf, n, k), "review_id", k, sublinear=True)
+    return fx.tfidf_vectors(tf, fx.fit_vocabulary(tf, n, k), "review_id", sublinear=True)
 
 
 def count_ngram_vectors(spark: SparkSession, data_dir: str, k: int = NOTEBOOK_FEATURES) -> DataFrame:
     tf, n = _tf(Inputs(spark, data_dir), ngrams=True)
     tf = tf.cache()
-    return fx.count_vectors(tf, fx.fit_vocabulary(tf, n, k), "review_id", k)
+    return fx.count_vectors(tf, fx.fit_vocabulary(tf, n, k), "review_id")
 
 
 def tfidf_ngram_vectors(spark: SparkSession, data_dir: str, k: int = NOTEBOOK_FEATURES) -> DataFrame:
     tf, n = _tf(Inputs(spark, data_dir), ngrams=True)
     tf = tf.cache()
-    return fx.tfidf_vectors(tf, fx.fit_vocabulary(tf, n, k), "review_id", k)
+    return fx.tfidf_vectors(tf, fx.fit_vocabulary(tf, n, k), "review_id")
 
 
 def hashed_vectors(spark: SparkSession, data_dir: str, n_buckets: int = 5000) -> DataFrame:
