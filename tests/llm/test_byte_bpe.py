@@ -29,3 +29,10 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, docs, ranks, monkey
 def test_empty_table(docs, ranks):
     assert byte_bpe.decode(byte_bpe.encode(docs([]), ranks), ranks).collect() == []
     assert [tuple(r) for r in byte_bpe.encode(docs([(1, None)]), ranks).collect()] == [(1, [])]
+
+
+def test_words_keep_their_punctuation_and_long_ones_are_split():
+    cut = byte_bpe.word_splitter()
+    assert cut("One,  two.\n") == ["One,", "  two.", "\n"]
+    assert cut("漢字。" * 20) == ["漢字", "。"] * 20
+    assert cut("a\u3000 b") == ["a", "\u3000", " b"]
