@@ -72,3 +72,8 @@ def test_hashed_vectors(spark):
         norm = math.sqrt(sum(c * c for c in counts.values()))
         expected |= {(i, b): pytest.approx(c / norm) for b, c in counts.items()}
     assert {(r.id, r.bucket): r.weight for r in features.hashed_vectors(rows, "id", 2).collect()} == expected
+
+
+def test_words_are_lemmatized_without_cleaning_texts_again(spark, data_root):
+    words = lexicon.lemmatize_nouns(spark, os.path.join(data_root, "sf0.001"))
+    assert "regexp" not in words._jdf.queryExecution().executedPlan().toString()
