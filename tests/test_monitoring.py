@@ -46,3 +46,8 @@ def test_leaderboard_ranks_versions_by_their_own_scores(spark, sf0001):
                 if s.prediction is not None and label[s.review_id] in code]
         assert (r.n, r.accuracy) == (len(hits), pytest.approx(sum(hits) / len(hits)))
     assert rows and [r.model_name for r in rows] == [r.model_name for r in sorted(rows, key=lambda r: (-r.accuracy, r.model_name))]
+
+
+def test_reviews_are_scored_without_a_join(spark, data_root):
+    surges = monitoring.negative_surges(spark, os.path.join(data_root, "sf0.001"))
+    assert "Join" not in surges._jdf.queryExecution().executedPlan().toString()
