@@ -51,3 +51,8 @@ def test_leaderboard_ranks_versions_by_their_own_scores(spark, sf0001):
 def test_reviews_are_scored_without_a_join(spark, data_root):
     surges = monitoring.negative_surges(spark, os.path.join(data_root, "sf0.001"))
     assert "Join" not in surges._jdf.queryExecution().executedPlan().toString()
+
+
+def test_incoming_reviews_are_vectorized_without_a_sort_by_review(spark, data_root):
+    weights = inference.transform_unseen(spark, os.path.join(data_root, "sf0.001"))
+    assert "Window" not in weights._jdf.queryExecution().executedPlan().toString()
