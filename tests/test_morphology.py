@@ -1,11 +1,13 @@
 """Stems, tags, lemmas and hashed features against values known from elsewhere."""
 
 import math
+import os
 
 import pytest
 
 from reelsift.functions.hashing import bucket_of, murmur3_32
 from reelsift.operators import features, morphology
+from reelsift.plans import lexicon
 
 STEMS = dict(
     caresses="caress", ponies="poni", ties="tie", cats="cat", agreed="agre", plastered="plaster", motoring="motor",
