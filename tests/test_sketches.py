@@ -121,3 +121,14 @@ def test_near_duplicate_reviews_against_all_pairs(spark, data_root):
     high = [p for p, j in truth.items() if j >= 0.9]
     if high:
         assert sum(p in got for p in high) >= 0.95 * len(high)
+
+
+def test_texts_are_compared_by_short_signatures(spark):
+    # Made-up sets: 200 shingles each, of which neighbours share all but 10.
+    sets = [[f"s{j}" for j in range(10 * i, 10 * i + 200)] for i in range(40)]
+    rows = spark.createDataFrame([(i, s) for i, s in enumerate(sets + [sets[0][::-1]])], "id int, sh array<string>")
+    found = [r.bands for r in rows.select("id", near_duplicates.band_hashes(F.col("sh"), 20, 6).alias("bands")).orderBy("id").collect()]
+    agree = lambda a, b: any(x == y for x, y in zip(found[a], found[b]))
+    assert found[0] == found[-1] and len(found[0]) == 20
+    assert all(agree(i, i + 1) for i in range(39))  # similarity 0.9
+    assert sum(agree(i, i + 20) for i in range(20)) == 0  # nothing in common
