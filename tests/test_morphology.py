@@ -7,7 +7,7 @@ import pytest
 
 from reelsift.functions.hashing import bucket_of, murmur3_32
 from reelsift.operators import features, morphology
-from reelsift.plans import lexicon
+from reelsift.plans.lexicon import lemmatize_nouns
 
 STEMS = dict(
     caresses="caress", ponies="poni", ties="tie", cats="cat", agreed="agre", plastered="plaster", motoring="motor",
@@ -77,5 +77,5 @@ def test_hashed_vectors(spark):
 
 
 def test_words_are_lemmatized_without_cleaning_texts_again(spark, data_root):
-    words = lexicon.lemmatize_nouns(spark, os.path.join(data_root, "sf0.001"))
+    words = lemmatize_nouns(spark, os.path.join(data_root, "sf0.001"))
     assert "regexp" not in words._jdf.queryExecution().executedPlan().toString()
