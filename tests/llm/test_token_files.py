@@ -79,3 +79,8 @@ def test_missing_and_repeated_ids_and_an_empty_table(spark, docs):
 def test_tokenizers_that_keep_white_space_are_refused():
     with pytest.raises(ValueError):
         token_files.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def test_tasks_of_a_worker_share_the_encoder():
+    definition = token_files.read_tokenizer(PATH)
+    assert token_files.encoder_of(definition) is token_files.encoder_of(str(definition))
